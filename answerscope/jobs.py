@@ -310,7 +310,7 @@ def market_slice(spark: SparkSession, folder: str) -> DataFrame:
 def sorted_citation_export(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
     rows = citation_plans.citation_rows(land, SNAPSHOT).select("answer_id", "pos", *citation_plans.OUTPUT_COLUMNS)
-    numbered = export_plans.numbered_in_export_order(rows)
+    numbered = score_plans.materialize(export_plans.numbered_in_export_order(rows), "citation-export-rows")
     export_plans.write_sorted_export(numbered, staging_path(spark, "citation-export"))
     return numbered
 

@@ -177,8 +177,15 @@ def drop_url_parts(df: DataFrame) -> DataFrame:
 
 
 def with_parsed_author(df: DataFrame, out_col: str = "author") -> DataFrame:
-    """Add the author parsed from ``url`` and ``hostname``."""
-    return drop_url_parts(with_url_parts(df).withColumn(out_col, F.col("_up.parsed")))
+    """Add the author parsed from ``url`` and ``hostname``, and the row's
+    lookup key as ``_lk_site`` and ``_lk_key``, from one evaluation of the
+    URL parts; later author steps reuse the key instead of re-parsing."""
+    parts = with_url_parts(df).withColumns({
+        out_col: F.col("_up.parsed"),
+        "_lk_site": F.col("_up.lk_site"),
+        "_lk_key": F.col("_up.lk_key"),
+    })
+    return drop_url_parts(parts)
 
 
 def author_with_stored(parsed: Column, stored: Column) -> Column:
@@ -227,7 +234,10 @@ def resolved_authors(author_lookups: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- lookups
 
 def with_lookup_key(rows: DataFrame) -> DataFrame:
-    """Add ``_lk``, the (site, key) struct under which an author resolves."""
+    """Add ``_lk``, the (site, key) struct under which an author resolves,
+    reusing ``_lk_site`` and ``_lk_key`` when the rows carry them."""
+    if "_lk_site" in rows.columns and "_lk_key" in rows.columns:
+        return rows.withColumn("_lk", F.struct(F.col("_lk_site").alias("site"), F.col("_lk_key").alias("key")))
     parts = with_url_parts(rows)
     return drop_url_parts(parts.withColumn("_lk", F.struct(F.col("_up.lk_site").alias("site"),
                                                            F.col("_up.lk_key").alias("key"))))
@@ -273,7 +283,7 @@ def apply_author_lookups(rows: DataFrame, worklist: DataFrame, resolved: DataFra
     joined = keyed.join(found, "_jk", "left")
     return joined.withColumn(
         "author", F.when(is_blank("author") & F.col("_found").isNotNull(), F.col("_found")).otherwise(F.col("author"))
-    ).drop("_jk", "_found", "_lk")
+    ).drop("_jk", "_found", "_lk", "_lk_site", "_lk_key")
 
 
 SAVED_KEY = ["_day", "_country", "_topic", "_platform", "_url"]

@@ -17,7 +17,6 @@ from answerscope.functions.text import (
     col_,
     empty_to_null,
     host_rule_key,
-    let,
     nonempty,
     pipe_join,
     strip,
@@ -138,59 +137,53 @@ def suffix_lookup(suffix_rules: DataFrame, depth: int = MAX_SUFFIX_LABELS) -> Co
     return probe.agg(F.map_from_entries(entries).alias("rules")).scalar()
 
 
-def registrable_domain(host: Column, rules: Column, depth: int = MAX_SUFFIX_LABELS) -> Column:
-    """Registrable domain of ``host`` under the rule map of :func:`suffix_lookup`.
-
-    The host's trailing k labels (k = 1 .. depth) are probed: a plain rule
-    matches its own text, a wildcard '*.s' matches k labels when the trailing
-    k-1 are ``s``, and an exception '!x' makes the suffix x minus its first
-    label. The exception wins, else the longest match. The domain is one
-    label more than the suffix; the host itself when it is the suffix; its
-    last label when no rule matches; IPv4 addresses stay whole; a blank host
-    gives NULL.
-    """
-    def with_labels(h: Column) -> Column:
-        def body(labels: Column) -> Column:
-            n = F.size(labels)
-            info = {}
-            for k in range(1, depth + 1):
-                cand = F.when(n >= k, F.array_join(F.slice(labels, -k, k), "."))
-                info[k] = F.try_element_at(rules, cand)
-            exception = None
-            longest = None
-            for k in range(depth, 0, -1):
-                exc_k = F.when(F.coalesce(info[k]["is_exception"], F.lit(False)), F.lit(k - 1))
-                exception = exc_k if exception is None else F.coalesce(exception, exc_k)
-                match = F.coalesce(info[k]["is_rule"], F.lit(False))
-                if k > 1:
-                    match = match | (F.coalesce(info[k - 1]["has_wildcard"], F.lit(False)) & (n >= k))
-                hit = F.when(match, F.lit(k))
-                longest = hit if longest is None else F.coalesce(longest, hit)
-
-            def pick(slen: Column) -> Column:
-                return (
-                    F.when(h.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), h)
-                    .when(slen.isNull(), F.element_at(labels, -1))
-                    .when(slen >= n, h)
-                    .otherwise(F.array_join(F.slice(labels, -(slen + 1), slen + 1), "."))
-                )
-
-            return let(F.coalesce(exception, longest), pick)
-
-        return F.when(h.isNotNull() & (h != ""), let(F.split(h, r"\."), body))
-
-    domain = let(F.lower(strip(host)), with_labels)
-    return F.when(domain != "", domain)
-
-
 def with_registrable_domain(df: DataFrame, suffix_rules: DataFrame, host: str | Column,
-                            out_col: str = "domain") -> DataFrame:
-    """Add the registrable domain of ``host`` (see :func:`registrable_domain`).
-
-    The rule map is first placed in a column, since a subquery cannot sit
-    inside the lambdas that bind intermediate values."""
-    staged = df.withColumn("_suffix_rules", suffix_lookup(suffix_rules))
-    return staged.withColumn(out_col, registrable_domain(col_(host), F.col("_suffix_rules"))).drop("_suffix_rules")
+                            out_col: str = "domain", depth: int = MAX_SUFFIX_LABELS) -> DataFrame:
+    """Add the registrable domain of ``host`` under the suffix rules.
+
+    The host's trailing k labels (k = 1 .. depth) are probed in the rule map
+    of :func:`suffix_lookup`: a plain rule matches its own text, a wildcard
+    '*.s' matches k labels when the trailing k-1 are ``s``, and an exception
+    '!x' makes the suffix x minus its first label. The exception wins, else
+    the longest match. The domain is one label more than the suffix; the
+    host itself when it is the suffix; its last label when no rule matches;
+    IPv4 addresses stay whole; a blank host gives NULL.
+
+    Each step is its own column over the previous ones, so every value is
+    computed once per row in generated code.
+    """
+    h = F.lower(strip(col_(host)))
+    out = df.withColumn("_suffix_rules", suffix_lookup(suffix_rules, depth))
+    out = out.withColumn("_h", F.when(h != "", h))
+    out = out.withColumn("_labels", F.split("_h", r"\."))
+    n = F.size("_labels")
+    out = out.withColumns({
+        f"_p{k}": F.try_element_at(
+            F.col("_suffix_rules"), F.when(n >= k, F.array_join(F.slice("_labels", -k, k), "."))
+        )
+        for k in range(1, depth + 1)
+    })
+    exception = None
+    longest = None
+    for k in range(depth, 0, -1):
+        exc_k = F.when(F.coalesce(F.col(f"_p{k}.is_exception"), F.lit(False)), F.lit(k - 1))
+        exception = exc_k if exception is None else F.coalesce(exception, exc_k)
+        match = F.coalesce(F.col(f"_p{k}.is_rule"), F.lit(False))
+        if k > 1:
+            match = match | (F.coalesce(F.col(f"_p{k - 1}.has_wildcard"), F.lit(False)) & (n >= k))
+        hit = F.when(match, F.lit(k))
+        longest = hit if longest is None else F.coalesce(longest, hit)
+    out = out.withColumn("_slen", F.coalesce(exception, longest))
+    slen = F.col("_slen")
+    domain = (
+        F.when(F.col("_h").isNull(), F.lit(None).cast("string"))
+        .when(F.col("_h").rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.col("_h"))
+        .when(slen.isNull(), F.element_at("_labels", -1))
+        .when(slen >= n, F.col("_h"))
+        .otherwise(F.array_join(F.slice("_labels", -(slen + 1), slen + 1), "."))
+    )
+    out = out.withColumn(out_col, F.when(domain != "", domain))
+    return out.drop("_suffix_rules", "_h", "_labels", "_slen", *[f"_p{k}" for k in range(1, depth + 1)])
 
 
 def registrable_domains(hosts: DataFrame, suffix_rules: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from answerscope.operators.scores import (
 )
 from answerscope.operators.geography import with_region
 from answerscope.operators.brands import with_owned_name
-from answerscope.session import checkpoint_dir
+from answerscope.session import staging_path
 from answerscope.settings import RunSettings
 from answerscope.sources.tables import Landing
 
@@ -53,15 +53,19 @@ class Selection:
     selected: DataFrame
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a small, reused intermediate to the shared checkpoint folder.
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a small, reused intermediate as a table in the shared checkpoint
+    folder and read it back.
 
-    It cuts the lineage so later stages (and their size checks) read the
-    stored rows instead of recomputing answer scans, and it survives the
-    loss of an executor.
+    The selection feeds several later steps; without a cut, every use would
+    carry (and the optimizer would re-plan) the whole ranking subplan. The
+    written table is computed once, survives the loss of an executor, and
+    gives later size checks real statistics.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = staging_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def brand_selection(land: Landing, settings: RunSettings, with_sentiment: bool = True,
@@ -72,7 +76,7 @@ def brand_selection(land: Landing, settings: RunSettings, with_sentiment: bool =
     end = settings.scan_end()
     topics = active_topics(land.topics, land.markets)
     if keep:
-        topics = materialize(topics)
+        topics = materialize(topics, "active-topics")
     tracked = tracked_brands(land.brand_catalog, land.markets)
     window = answers_scan(land.answers, land.markets, end, start=settings.lookback_start(),
                           columns=["answer_id", "market", "topic", "mentions"])
@@ -86,7 +90,7 @@ def brand_selection(land: Landing, settings: RunSettings, with_sentiment: bool =
         )
     appearances = ranked_union(by_metric, by_sentiment)
     if keep:
-        appearances = materialize(appearances)
+        appearances = materialize(appearances, "ranked-brands")
     pending = pending_aliases(appearances, land.markets)
     if with_aliases:
         history = answers_scan(land.answers, land.markets, end, columns=["answer_id", "market", "mentions"])
@@ -96,7 +100,7 @@ def brand_selection(land: Landing, settings: RunSettings, with_sentiment: bool =
     ensured = ensure_owned_brands(appearances, land.markets, tracked, alias_scores)
     selected = select_brands(appearances, ensured, land.markets)
     if keep:
-        selected = materialize(selected)
+        selected = materialize(selected, "selected-brands")
     return Selection(topics, tracked, lookback, by_metric, by_sentiment, appearances, pending,
                      alias_scores, ensured, selected)
 
