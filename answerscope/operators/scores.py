@@ -103,6 +103,7 @@ def zero_fill_scores(flattened: DataFrame, selected: DataFrame, markets: DataFra
     Rows with a blank grain part are dropped and the highest ``seq`` wins an
     exact repeated grain. Present rows keep their metrics, NULLs included;
     new cells get visibility and share 0 and NULL position and sentiment.
+    Only selected brands, matched in exact case, are output.
     The fill is one aggregate over the union of present rows and the
     slice-by-brand grid, so no join against the series is needed.
     """
@@ -113,7 +114,7 @@ def zero_fill_scores(flattened: DataFrame, selected: DataFrame, markets: DataFra
     brands = bounded_broadcast(selected.select("market", "asset"))
     slices = valid.select("market", *SLICE).distinct()
     grid = slices.join(brands, "market")
-    present = valid.select(
+    present = valid.join(brands, ["market", "asset"], "left_semi").select(
         "market", *GRAIN, "seq", "visibility", "share_of_voice", "average_position", F.lit(1).alias("_present")
     )
     empty = grid.select(
