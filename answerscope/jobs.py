@@ -54,8 +54,8 @@ def _land(spark: SparkSession, folder: str) -> Landing:
     return Landing(spark, folder)
 
 
-def _scan(land: Landing, columns: list[str] | None = None) -> DataFrame:
-    return answer_ops.answers_scan(land.answers, land.markets, SNAPSHOT.scan_end(), columns=columns)
+def _scan(land: Landing, columns: list[str] | None = None, dedupe: bool = True) -> DataFrame:
+    return answer_ops.answers_scan(land.answers, land.markets, SNAPSHOT.scan_end(), columns=columns, dedupe=dedupe)
 
 
 def _exploded(land: Landing) -> DataFrame:
@@ -168,7 +168,7 @@ def tracked_brands(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_brand_metrics(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
-    scanned = _scan(land, ["answer_id", "market", "date", "country", "topic", "platform", "mentions"])
+    scanned = _scan(land, ["answer_id", "market", "date", "country", "topic", "platform", "mentions"], dedupe=False)
     return metric_ops.daily_brand_metrics(scanned)
 
 
@@ -176,7 +176,7 @@ def lookback_brand_metrics(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
     scanned = answer_ops.answers_scan(land.answers, land.markets, SNAPSHOT.scan_end(),
                                       start=SNAPSHOT.lookback_start(),
-                                      columns=["answer_id", "market", "topic", "mentions"])
+                                      columns=["answer_id", "market", "topic", "mentions"], dedupe=False)
     return metric_ops.lookback_brand_metrics(scanned)
 
 
@@ -189,7 +189,7 @@ def top_brands_by_metric(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
     scanned = answer_ops.answers_scan(land.answers, land.markets, SNAPSHOT.scan_end(),
                                       start=SNAPSHOT.lookback_start(),
-                                      columns=["answer_id", "market", "topic", "mentions"])
+                                      columns=["answer_id", "market", "topic", "mentions"], dedupe=False)
     lookback = metric_ops.lookback_brand_metrics(scanned)
     return rank_ops.top_brands_by_metric(lookback, _topics(land), land.markets, SNAPSHOT.top_n)
 

@@ -55,11 +55,13 @@ def _text_window(answers: DataFrame, first: dt.date | None, last: dt.date) -> Da
 
 def answers_scan(answers: DataFrame, markets: DataFrame, end: dt.date,
                  start: dt.date | None = None, columns: list[str] | None = None,
-                 starts: DataFrame | None = None) -> DataFrame:
+                 starts: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
     """Visibility answers dated from each market's start date (or ``start``
     when given) through ``end`` inclusive, once per answer.
 
     ``starts`` may instead give a first day per market as (market, _start).
+    With ``dedupe`` off, copies stay; the caller removes them after
+    narrowing the rows (cheaper than comparing whole answers).
     ``analysis_type`` must be exactly 'visibility'; undated answers fall
     outside every range. Copies of an answer are identical rows, so a
     ``distinct`` over the kept fields removes them with a hash aggregate and
@@ -77,7 +79,8 @@ def answers_scan(answers: DataFrame, markets: DataFrame, end: dt.date,
         if starts is None:
             starts = markets.select("market", iso_day("start_date").alias("_start"))
         flat = flat.join(bounded_broadcast(starts), "market").where(F.col("date") >= F.col("_start")).drop("_start")
-    return flat.select(*cols).distinct()
+    out = flat.select(*cols)
+    return out.distinct() if dedupe else out
 
 
 def complete_days(answers: DataFrame, as_of: dt.date, lookback_days: int) -> DataFrame:

@@ -37,12 +37,15 @@ def _brand_items():
 def brand_metrics(scanned: DataFrame, group_cols: list[str]) -> DataFrame:
     """Mentions, answers and the three metrics per group and brand.
 
-    ``scanned`` holds one row per answer with ``mentions`` and the group
-    columns already normalised. NULL group values form their own group.
+    ``scanned`` holds the answers with ``answer_id``, ``mentions`` and the
+    group columns already normalised; NULL group values form their own
+    group. Repeated deliveries of an answer may still be present: copies
+    are identical, so removing repeated (answer, brand) items after the
+    explode counts each answer once while hashing only narrow rows.
     """
-    items = scanned.select(*group_cols, F.explode(_brand_items()).alias("_item")).select(
-        *group_cols, "_item.asset", "_item.position"
-    )
+    items = scanned.select("answer_id", *group_cols, F.explode(_brand_items()).alias("_item")).select(
+        "answer_id", *group_cols, "_item.asset", "_item.position"
+    ).distinct()
     counts = items.groupBy(*group_cols, "asset").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.avg("position").alias("average_position"),
@@ -71,6 +74,7 @@ def daily_brand_metrics(scanned: DataFrame) -> DataFrame:
     """Metrics per daily slice (market, date, country, topic, platform), each
     part trimmed with blanks as NULL; brands exact, case counts."""
     slices = scanned.select(
+        "answer_id",
         "market",
         "date",
         blank_to_null("country").alias("country"),
@@ -83,7 +87,7 @@ def daily_brand_metrics(scanned: DataFrame) -> DataFrame:
 
 def lookback_brand_metrics(scanned: DataFrame) -> DataFrame:
     """Metrics per market and trimmed topic over the whole scanned window."""
-    groups = scanned.select("market", blank_to_null("topic").alias("topic"), "mentions")
+    groups = scanned.select("answer_id", "market", blank_to_null("topic").alias("topic"), "mentions")
     return brand_metrics(groups, ["market", "topic"])
 
 
@@ -93,9 +97,10 @@ def alias_visibility(scanned: DataFrame, pending: DataFrame) -> DataFrame:
     alias is never mentioned or the market has no answers."""
     per_market = pending.groupBy("market").agg(F.collect_set("alias").alias("_aliases"))
     hits = (
-        scanned.select("market", "mentions")
+        scanned.select("answer_id", "market", "mentions")
         .join(F.broadcast(per_market), "market")
         .select(
+            "answer_id",
             "market",
             F.explode(
                 F.transform(
@@ -105,8 +110,10 @@ def alias_visibility(scanned: DataFrame, pending: DataFrame) -> DataFrame:
                 )
             ).alias("_h"),
         )
-        .groupBy("market", F.col("_h.alias").alias("alias"))
-        .agg(F.count(F.lit(1)).alias("_answers"), F.count_if(F.col("_h.hit")).alias("_hits"))
+        .select("answer_id", "market", F.col("_h.alias").alias("alias"), F.col("_h.hit").alias("hit"))
+        .distinct()
+        .groupBy("market", "alias")
+        .agg(F.count(F.lit(1)).alias("_answers"), F.count_if(F.col("hit")).alias("_hits"))
     )
     return (
         pending.join(hits, ["market", "alias"], "left")

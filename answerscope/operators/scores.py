@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscope.functions.joins import bounded_broadcast
@@ -167,17 +167,18 @@ def spelling_rank(name: Column) -> Column:
 
     0 first character upper and the rest lower ('Acme labs'); 3 all letters
     lower; 2 all letters upper; 1 any other mix ('Acme Labs', 'AcMe'); 4 empty.
+    Case tests compare a text with its upper and lower forms, which needs no
+    regular expression.
     """
     first = F.substring(name, 1, 1)
     rest = F.substring(name, 2, 1 << 30)
-    cased = r"[\p{Lu}\p{Ll}\p{Lt}]"
-    rest_lower = rest.rlike(cased) & ~rest.rlike(r"[\p{Lu}\p{Lt}]")
-    has_letter = name.rlike(r"\p{L}")
-    all_lower = has_letter & ~name.rlike(r"[\p{L}&&[^\p{Ll}]]")
-    all_upper = has_letter & ~name.rlike(r"[\p{L}&&[^\p{Lu}]]")
+    first_upper = (first == F.upper(first)) & (first != F.lower(first))
+    rest_lower = (rest == F.lower(rest)) & (rest != F.upper(rest))
+    all_lower = (name == F.lower(name)) & (name != F.upper(name))
+    all_upper = (name == F.upper(name)) & (name != F.lower(name))
     return (
         F.when(name.isNull() | (name == ""), F.lit(4))
-        .when(first.rlike(r"^\p{Lu}$") & rest_lower, F.lit(0))
+        .when(first_upper & rest_lower, F.lit(0))
         .when(all_lower, F.lit(3))
         .when(all_upper, F.lit(2))
         .otherwise(F.lit(1))
@@ -200,32 +201,36 @@ def collapse_case_variants(rows: DataFrame, selected: DataFrame | None) -> DataF
     else:
         order_of = bounded_broadcast(selected.select("market", "asset", "selection_order"))
         keyed = rows.join(order_of, ["market", "asset"], "left")
-    order = F.struct("selection_order", "country", "topic", "platform")
-    keyed = keyed.withColumn("_order", order)
-    groups = ["market", "date"] + [fold_key(c).alias(f"_k_{c}") for c in ("country", "topic", "platform", "asset")]
-    whole = F.struct(*SCORE_COLUMNS)
-    agg = keyed.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by(whole, "_order").alias("_first"),
-        F.bool_or("is_owned").alias("_owned"),
-        F.max(F.coalesce("visibility", F.lit(0.0))).alias("_vis"),
-        F.max(F.coalesce("share_of_voice", F.lit(0.0))).alias("_sov"),
-        F.min_by("average_position", F.when(F.col("average_position").isNotNull(), F.col("_order"))).alias("_pos"),
-        F.min_by("positive_sentiment", F.when(F.col("positive_sentiment").isNotNull(), F.col("_order"))).alias("_sent"),
-        F.min_by("asset", F.struct(spelling_rank(F.col("asset")).alias("r"), F.col("_order").alias("o"))).alias("_asset"),
-    )
+    keys = ["market", "date"] + [f"_k_{c}" for c in ("country", "topic", "platform", "asset")]
+    keyed = keyed.withColumns({f"_k_{c}": fold_key(c) for c in ("country", "topic", "platform", "asset")})
+    order = [F.col("selection_order").asc_nulls_last(), F.col("country").asc(), F.col("topic").asc(),
+             F.col("platform").asc()]
+    order_struct = F.struct("selection_order", "country", "topic", "platform")
+    group = Window.partitionBy(*keys)
+    # One shuffle by the folded grain; every merge value is a window
+    # aggregate over the group and the first row by order is kept, so no
+    # join back and no sort-based aggregate over struct buffers is needed.
+    merged = keyed.select(
+        *SCORE_COLUMNS,
+        F.row_number().over(group.orderBy(*order)).alias("_rn"),
+        F.count(F.lit(1)).over(group).alias("_n"),
+        F.max(F.col("is_owned").cast("int")).over(group).alias("_owned"),
+        F.max(F.coalesce("visibility", F.lit(0.0))).over(group).alias("_vis"),
+        F.max(F.coalesce("share_of_voice", F.lit(0.0))).over(group).alias("_sov"),
+        F.min(F.when(F.col("average_position").isNotNull(),
+                     F.struct(order_struct.alias("o"), F.col("average_position").alias("v")))).over(group).alias("_pos"),
+        F.min(F.when(F.col("positive_sentiment").isNotNull(),
+                     F.struct(order_struct.alias("o"), F.col("positive_sentiment").alias("v")))).over(group).alias("_sent"),
+        F.min(F.struct(spelling_rank(F.col("asset")).alias("r"), order_struct.alias("o"),
+                       F.col("asset").alias("v"))).over(group).alias("_asset"),
+    ).where(F.col("_rn") == 1)
     single = F.col("_n") == 1
-    return agg.select(
-        "market",
-        F.col("_first.date").alias("date"),
-        F.col("_first.country").alias("country"),
-        F.col("_first.region").alias("region"),
-        F.col("_first.topic").alias("topic"),
-        F.col("_first.platform").alias("platform"),
-        F.when(single, F.col("_first.asset")).otherwise(F.col("_asset")).alias("asset"),
-        F.when(single, F.col("_first.is_owned")).otherwise(F.col("_owned")).alias("is_owned"),
-        F.when(single, F.col("_first.visibility")).otherwise(F.col("_vis")).alias("visibility"),
-        F.when(single, F.col("_first.share_of_voice")).otherwise(F.col("_sov")).alias("share_of_voice"),
-        F.when(single, F.col("_first.average_position")).otherwise(F.col("_pos")).alias("average_position"),
-        F.when(single, F.col("_first.positive_sentiment")).otherwise(F.col("_sent")).alias("positive_sentiment"),
+    return merged.select(
+        "market", "date", "country", "region", "topic", "platform",
+        F.when(single, F.col("asset")).otherwise(F.col("_asset.v")).alias("asset"),
+        F.when(single, F.col("is_owned")).otherwise(F.col("_owned") == 1).alias("is_owned"),
+        F.when(single, F.col("visibility")).otherwise(F.col("_vis")).alias("visibility"),
+        F.when(single, F.col("share_of_voice")).otherwise(F.col("_sov")).alias("share_of_voice"),
+        F.when(single, F.col("average_position")).otherwise(F.col("_pos.v")).alias("average_position"),
+        F.when(single, F.col("positive_sentiment")).otherwise(F.col("_sent.v")).alias("positive_sentiment"),
     )

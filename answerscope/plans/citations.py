@@ -173,7 +173,11 @@ def citation_reenrich_history(land: Landing, settings: RunSettings) -> Reenriche
     facts = tagged.select("market", iso_day("date").alias("date"),
                           *[c for c in CITATION_TEXT_COLUMNS if c != "date"])
     facts = facts.withColumn("answer_id", F.lit(None).cast("long")).withColumn("pos", F.lit(None).cast("int"))
+    # The stored domain decides the category (computed only when blank) but
+    # is itself kept as stored.
+    facts = facts.withColumn("_stored_domain_kept", F.col("domain"))
     out = override_categories(facts, land.domain_overrides, land.markets, land.suffix_rules, fill_domain=True)
+    out = out.withColumn("domain", F.col("_stored_domain_kept")).drop("_stored_domain_kept")
     out = reparse_authors(out)
     out = fill_authors_everywhere(out, land, settings.instagram_lookups)
     rows = out.select(*OUTPUT_COLUMNS)

@@ -79,7 +79,7 @@ def brand_selection(land: Landing, settings: RunSettings, with_sentiment: bool =
         topics = materialize(topics, "active-topics")
     tracked = tracked_brands(land.brand_catalog, land.markets)
     window = answers_scan(land.answers, land.markets, end, start=settings.lookback_start(),
-                          columns=["answer_id", "market", "topic", "mentions"])
+                          columns=["answer_id", "market", "topic", "mentions"], dedupe=False)
     lookback = lookback_brand_metrics(window)
     by_metric = top_brands_by_metric(lookback, topics, land.markets, settings.top_n)
     if with_sentiment:
@@ -93,7 +93,8 @@ def brand_selection(land: Landing, settings: RunSettings, with_sentiment: bool =
         appearances = materialize(appearances, "ranked-brands")
     pending = pending_aliases(appearances, land.markets)
     if with_aliases:
-        history = answers_scan(land.answers, land.markets, end, columns=["answer_id", "market", "mentions"])
+        history = answers_scan(land.answers, land.markets, end, columns=["answer_id", "market", "mentions"],
+                               dedupe=False)
         alias_scores = alias_visibility(history, pending)
     else:
         alias_scores = pending.select("market", "alias", F.lit(0.0).alias("visibility"))
@@ -134,7 +135,8 @@ def score_cube_from_answers(land: Landing, settings: RunSettings) -> DataFrame:
     sel = brand_selection(land, settings, with_sentiment=False, with_aliases=False)
     end = settings.scan_end()
     scanned = answers_scan(land.answers, land.markets, end,
-                           columns=["answer_id", "market", "date", "country", "topic", "platform", "mentions"])
+                           columns=["answer_id", "market", "date", "country", "topic", "platform", "mentions"],
+                           dedupe=False)
     daily = daily_brand_metrics(scanned)
     names = sel.selected.select("market", "asset")
     rows = daily.join(F.broadcast(names), ["market", "asset"], "left_semi").where(
