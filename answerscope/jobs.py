@@ -28,6 +28,7 @@ from answerscope.operators import merges as merge_ops
 from answerscope.operators import metrics as metric_ops
 from answerscope.operators import ranking as rank_ops
 from answerscope.operators import refresh as refresh_ops
+from answerscope.operators import reports as report_ops
 from answerscope.operators import scores as score_ops
 from answerscope.operators import storage as storage_ops
 from answerscope.plans import citations as citation_plans
@@ -440,6 +441,23 @@ def approx_distinct_cited_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ dimensions and merges
 
+def prompts_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Visibility prompts of every market with their status, names unwrapped."""
+    land = _land(spark, folder)
+    flat = dim_ops.flatten_prompts(land.prompts).where(F.col("analysis_type") == "visibility")
+    return flat.select("market", "status", *dim_ops.PROMPT_COLUMNS)
+
+
+def domain_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Top cited domains per market, topic and month of the citation fact."""
+    return report_ops.domain_leaderboard(citation_plans.citation_fact(_land(spark, folder), SNAPSHOT))
+
+
+def owned_citation_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily owned share of each market's citations by platform."""
+    return report_ops.owned_citation_share(citation_plans.citation_fact(_land(spark, folder), SNAPSHOT))
+
+
 def prompt_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
     return dim_ops.prompt_snapshot(land.prompts, land.markets)
