@@ -11,8 +11,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any Unicode kind (plain trim keeps tabs).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The white-space characters trimmed from text ends: the 29 code points
+# Python's str.isspace() accepts (tab through carriage return, the four
+# information separators, space, next line, no-break space, ogham space,
+# the en quad through hair space block, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_(c: str | Column) -> Column:
@@ -20,8 +28,9 @@ def col_(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing white space, tabs and newlines included."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space, tabs and newlines included
+    (Spark's ``trim`` alone removes only spaces)."""
+    return F.trim(col_(c), F.lit(WHITESPACE))
 
 
 def fold(c: str | Column) -> Column:

@@ -149,7 +149,7 @@ def attach_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def collapse_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
     sel = _selection(land)
-    return score_ops.collapse_case_variants(_attached(land, sel), sel.selected)
+    return score_ops.collapse_case_variants(_attached(land, sel), sel.selected, unique_exact_grain=True)
 
 
 def ensure_owned_brands(spark: SparkSession, folder: str) -> DataFrame:

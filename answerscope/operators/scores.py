@@ -96,6 +96,13 @@ def sentiment_series(sentiment_reports: DataFrame, eligible: DataFrame, topics:
     return rows.groupBy("market", *GRAIN).agg(F.max_by("share", "seq").alias("positive_sentiment"))
 
 
+def complete_grain() -> Column:
+    """No part of the grain (date, country, topic, platform, asset) is NULL
+    or empty."""
+    return (F.col("date").isNotNull() & nonempty("country") & nonempty("topic")
+            & nonempty("platform") & nonempty("asset"))
+
+
 def zero_fill_scores(flattened: DataFrame, selected: DataFrame, markets: DataFrame,
                      region_map: DataFrame) -> DataFrame:
     """Every selected brand in every observed slice.
@@ -107,10 +114,7 @@ def zero_fill_scores(flattened: DataFrame, selected: DataFrame, markets: DataFra
     The fill is one aggregate over the union of present rows and the
     slice-by-brand grid, so no join against the series is needed.
     """
-    valid = flattened.where(
-        F.col("date").isNotNull() & nonempty("country") & nonempty("topic")
-        & nonempty("platform") & nonempty("asset")
-    )
+    valid = flattened.where(complete_grain())
     brands = bounded_broadcast(selected.select("market", "asset"))
     slices = valid.select("market", *SLICE).distinct()
     grid = slices.join(brands, "market")
@@ -185,7 +189,8 @@ def spelling_rank(name: Column) -> Column:
     )
 
 
-def collapse_case_variants(rows: DataFrame, selected: DataFrame | None) -> DataFrame:
+def collapse_case_variants(rows: DataFrame, selected: DataFrame | None,
+                           unique_exact_grain: bool = False) -> DataFrame:
     """One row per market, date and trimmed, case-folded country, topic,
     platform and asset.
 
@@ -195,7 +200,40 @@ def collapse_case_variants(rows: DataFrame, selected: DataFrame | None) -> DataF
     sentiment the first non-NULL value, the other columns the first row's,
     and the asset the best-ranked spelling (first on ties). Without a
     selection (rows reloaded from files) the order starts at the country.
+
+    With ``unique_exact_grain`` (true for the filled cube, where every exact
+    grain is one row) a group can only be larger than one when its slice
+    or its brand has several spellings. Those are found on the small tables
+    of distinct slices and brands, and only their rows are merged; all
+    other rows pass through without a shuffle.
     """
+    if unique_exact_grain:
+        return _collapse_variants_only(rows, selected)
+    return _collapse_all(rows, selected)
+
+
+def _collapse_variants_only(rows: DataFrame, selected: DataFrame | None) -> DataFrame:
+    slice_keys = ["market", "date", "_k_country", "_k_topic", "_k_platform"]
+    keyed = rows.withColumns({f"_k_{c}": fold_key(c) for c in ("country", "topic", "platform", "asset")})
+    spelled_slices = (
+        keyed.select(*slice_keys, "country", "topic", "platform").distinct()
+        .groupBy(*slice_keys).agg(F.count(F.lit(1)).alias("_spellings"))
+        .where(F.col("_spellings") > 1).select(*slice_keys, F.lit(True).alias("_slice_variant"))
+    )
+    spelled_assets = (
+        keyed.select("market", "_k_asset", "asset").distinct()
+        .groupBy("market", "_k_asset").agg(F.count(F.lit(1)).alias("_spellings"))
+        .where(F.col("_spellings") > 1).select("market", "_k_asset", F.lit(True).alias("_asset_variant"))
+    )
+    flagged = keyed.join(spelled_slices, slice_keys, "left").join(spelled_assets, ["market", "_k_asset"], "left")
+    variant = F.coalesce(F.col("_slice_variant"), F.lit(False)) | F.coalesce(F.col("_asset_variant"), F.lit(False))
+    plain = flagged.where(~variant).select(*SCORE_COLUMNS)
+    merged = _collapse_all(flagged.where(variant).select(*SCORE_COLUMNS), selected)
+    return plain.unionByName(merged)
+
+
+def _collapse_all(rows: DataFrame, selected: DataFrame | None) -> DataFrame:
+    """The merge of :func:`collapse_case_variants` over every row."""
     if selected is None:
         keyed = rows.withColumn("selection_order", F.lit(None).cast("int"))
     else:

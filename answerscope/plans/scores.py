@@ -25,6 +25,7 @@ from answerscope.operators.scores import (
     SCORE_COLUMNS,
     attach_sentiment,
     collapse_case_variants,
+    complete_grain,
     flatten_scores,
     series_rows,
     sentiment_series,
@@ -117,12 +118,15 @@ def score_cube(land: Landing, settings: RunSettings, selection: Selection | None
     end = settings.scan_end()
     series = series_rows(land.visibility_daily, sel.selected, land.markets, end)
     flattened = flatten_scores(series, land.markets, land.region_map)
+    # A market yields cube rows exactly when it has a series row with a
+    # complete grain, so the check runs on those rows, before the fill.
+    flattened = require_every_market(flattened.where(complete_grain()), land.markets, "score rows")
     filled = zero_fill_scores(flattened, sel.selected, land.markets, land.region_map)
     eligible = sentiment_eligible(sel.tracked, sel.selected)
     sentiment = sentiment_series(land.sentiment_reports, eligible, sel.topics, land.markets, end)
     attached = attach_sentiment(filled, sentiment)
-    collapsed = collapse_case_variants(attached, sel.selected)
-    return require_every_market(collapsed.select(*SCORE_COLUMNS), land.markets, "score rows")
+    collapsed = collapse_case_variants(attached, sel.selected, unique_exact_grain=True)
+    return collapsed.select(*SCORE_COLUMNS)
 
 
 def score_cube_from_answers(land: Landing, settings: RunSettings) -> DataFrame:

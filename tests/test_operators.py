@@ -247,3 +247,21 @@ def test_lookups_fill_only_worklist_keys(spark):
     assert sorted((r["site"], r["key"]) for r in worklist.collect()) == [("instagram", "Shared")]
     got = {r["answer_id"]: r["author"] for r in au.apply_author_lookups(df, worklist, au.resolved_authors(lookups)).collect()}
     assert got == {1: None, 2: "@shared_user", 3: "@shared_user", 4: "@stored"}
+
+
+def test_collapse_shortcut_equals_full_merge(spark):
+    rows = [
+        ("m1", D1, "France", "Europe", "T", "P", "Acme", True, 0.2, None, None, None),
+        ("m1", D1, "france", "Europe", "T", "P", "Acme", False, 0.1, 0.4, 3.0, 0.5),
+        ("m1", D1, "Spain", "Europe", "T", "P", "ACME", False, 0.3, 0.1, 1.0, None),
+        ("m1", D1, "Spain", "Europe", "T", "P", "Acme", False, None, 0.2, 2.0, None),
+        ("m1", D1, "Spain", "Europe", "T", "P", "Other", False, 0.5, 0.5, 1.0, 0.1),
+        ("m1", D1, "Spain", "Europe", "T ", "P", "Other", None, None, None, None, None),
+        ("m1", D1, "Italy", "Europe", "T", "P", "Other", False, 0.0, 0.0, None, None),
+    ]
+    selected = spark.createDataFrame([("m1", "Acme", 1), ("m1", "ACME", 2), ("m1", "Other", 3)],
+                                     "market string, asset string, selection_order int")
+    df = _score_rows(spark, rows)
+    full = sorted(map(tuple, sc.collapse_case_variants(df, selected).collect()))
+    fast = sorted(map(tuple, sc.collapse_case_variants(df, selected, unique_exact_grain=True).collect()))
+    assert fast == full and len(full) == 4
