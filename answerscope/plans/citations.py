@@ -107,14 +107,18 @@ def reparse_authors(rows: DataFrame) -> DataFrame:
     return parsed.withColumn("author", author_with_stored(F.col("_parsed_now"), F.col("author"))).drop("_parsed_now")
 
 
-def reapply_enrichment(rows: DataFrame, land: Landing, live_from: DataFrame, instagram: bool) -> DataFrame:
+def reapply_enrichment(rows: DataFrame, land: Landing, live_from: DataFrame, instagram: bool,
+                       candidates: DataFrame | None = None) -> DataFrame:
     """Category, author and geography re-derived on fact rows that may come
     from storage: overrides on the stored label (domain computed only when
     blank), a parsed author wins over a non-blank stored one, blank authors
-    filled from lookups live from ``live_from``, geography repaired."""
+    filled from lookups live from ``live_from``, geography repaired.
+    ``candidates`` are the same rows before categories (their authors
+    re-parsed the same way) and keep the worklist branch light."""
     out = override_categories(rows, land.domain_overrides, land.markets, land.suffix_rules, fill_domain=True)
     out = reparse_authors(out)
-    out = fill_authors(out, land, live_from, instagram)
+    light = None if candidates is None else reparse_authors(candidates)
+    out = fill_authors(out, land, live_from, instagram, candidates=light)
     out = out.withColumn("load_date", F.lit(None).cast("string"))
     geo = upgrade_geography(out.withColumn("date", F.col("date").cast("string")), land.region_map)
     return geo.withColumn("date", F.col("date").cast("date")).drop("load_date")
@@ -135,9 +139,13 @@ def citation_incremental_refresh(land: Landing, settings: RunSettings) -> DataFr
     kept = kept.join(marks, "market").where(iso_day("date") < F.col("_start")).drop("_start", "load_date")
     kept = kept.select("market", iso_day("date").alias("date"), *[c for c in CITATION_TEXT_COLUMNS if c != "date"])
     kept = kept.withColumn("answer_id", F.lit(None).cast("long")).withColumn("pos", F.lit(None).cast("int"))
-    fresh = built_citations(land, settings.scan_end(), marks)[0].select("market", *FACT_COLUMNS, "answer_id", "pos")
+    fresh, fresh_parsed = built_citations(land, settings.scan_end(), marks)
+    fresh = fresh.select("market", *FACT_COLUMNS, "answer_id", "pos")
     both = kept.select(*fresh.columns).unionByName(fresh)
-    out = reapply_enrichment(both, land, marks.withColumnRenamed("_start", "_live"), settings.instagram_lookups)
+    light_cols = ["market", "date", "url", "hostname", "author", "answer_id", "pos"]
+    light = kept.select(*light_cols).unionByName(fresh_parsed.select(*light_cols))
+    out = reapply_enrichment(both, land, marks.withColumnRenamed("_start", "_live"), settings.instagram_lookups,
+                             candidates=light)
     return out.select(*OUTPUT_COLUMNS)
 
 
