@@ -15,7 +15,7 @@ from answerscope.operators.merges import replace_country_slices, replace_prompt_
 from answerscope.operators.scores import SCORE_COLUMNS, collapse_case_variants
 from answerscope.operators.storage import conform_boolean, conform_stored_citations
 from answerscope.plans.citations import citation_incremental_refresh
-from answerscope.plans.scores import score_cube
+from answerscope.plans.scores import materialize, score_cube
 from answerscope.settings import RunSettings
 from answerscope.sources.tables import CITATION_TEXT_COLUMNS, Landing
 from answerscope.sources.warehouse import Warehouse, read_csv, stamp_rows, write_csv
@@ -50,8 +50,11 @@ def numbered_in_export_order(rows: DataFrame) -> DataFrame:
 
     Rows are range-partitioned and sorted on the export keys. Within a
     partition, ``monotonically_increasing_id`` is the partition index in its
-    upper bits and the row's position below; a per-partition count (one row
-    per partition) gives each partition's offset.
+    upper bits and the row's position below. The ids are written once as a
+    staged table, so the per-partition counts (one row per partition, which
+    give each partition's offset) and the rows they number come from the same
+    evaluation; adaptive execution may partition two evaluations of a plan
+    differently.
     """
     keys = export_order(["country", "region", "topic", "platform"])
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -59,11 +62,12 @@ def numbered_in_export_order(rows: DataFrame) -> DataFrame:
     ordered = ordered.withColumn("_part", F.shiftright("_id", _ID_BITS)).withColumn(
         "_local", F.col("_id").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
     )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    staged = materialize(ordered, "export-order")
+    sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
     )
-    numbered = ordered.join(F.broadcast(offsets), "_part")
+    numbered = staged.join(F.broadcast(offsets), "_part")
     return numbered.select(
         (F.col("_offset") + F.col("_local") + 1).alias("row_number"),
         *[c for c in rows.columns],
@@ -71,12 +75,11 @@ def numbered_in_export_order(rows: DataFrame) -> DataFrame:
 
 
 def write_sorted_export(numbered: DataFrame, path: str) -> str:
-    """Write the export as headered CSV parts in row-number order: part k
-    holds the k-th range of rows, each part under the header."""
+    """Write the export as headered CSV parts in row-number order: a range
+    partitioning on the row number makes part k hold the k-th range of rows,
+    each part under the header."""
     cols = [c for c in numbered.columns if c != "row_number"]
-    out = numbered.sortWithinPartitions("row_number").select(
-        *[F.col(c).cast("string").alias(c) for c in cols]
-    )
+    out = numbered.orderBy("row_number").select(*[F.col(c).cast("string").alias(c) for c in cols])
     return write_csv(out, path, cols)
 
 
