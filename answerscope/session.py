@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import functools
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -36,31 +38,33 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is used when present. Only when it is unset (a local
-    session) is a fresh folder made and registered, so staged tables never
-    land in a machine-local folder on a cluster.
+    Executors and the driver must all reach it, so on a cluster the setting is
+    required. Only a local session without it gets a temporary folder, one for
+    each application.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    folder = tempfile.mkdtemp(prefix="answerscope-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+        return configured.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _local_dir(spark.sparkContext.applicationId)
 
 
-def staging_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the checkpoint folder for a staged table."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"stage-{name}-{os.getpid()}-{next(_COUNTER)}")
+@functools.cache
+def _local_dir(application_id: str) -> str:
+    return tempfile.mkdtemp(prefix=f"answerscope-{application_id}-")
+
 
+def staging_path(spark: SparkSession, name: str) -> str:
+    """A path under the checkpoint folder that no other table or run uses."""
+    return f"{checkpoint_dir(spark)}/stage-{name}-{uuid.uuid4().hex}"
 
-def _counter():
-    n = 0
-    while True:
-        n += 1
-        yield n
 
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` once as a table in the checkpoint folder and read it back.
 
-_COUNTER = _counter()
+    Later steps then start from the table, also after executors are lost.
+    """
+    path = staging_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

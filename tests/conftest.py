@@ -4,7 +4,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 """
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -32,9 +31,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="answerscope-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
