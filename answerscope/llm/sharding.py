@@ -60,31 +60,28 @@ def with_one_more(tree: Node) -> Node:
     return Node(tree.name, (*tree.children, Node(name, (Node(f"{name}/rack0", (leaf,)),))))
 
 
-def _draw(key: Column, child: Node) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(child.name)), 11) + F.lit(0.5)) / F.lit(float(2**53))
-    return -F.log(uniform) / F.lit(float(child.weight))
-
-
-def shard_of(key: Column, node: Node) -> Column:
-    """The shard that ``key`` reaches from ``node``."""
-    if not node.children:
-        return F.lit(node.shard)
-    open_children = [c for c in node.children if c.weight > 0]
-    if len(open_children) == 1:
-        return shard_of(key, open_children[0])
-    won = F.array_min(F.array(*[
-        F.struct(_draw(key, c).alias("draw"), F.lit(i).alias("child")) for i, c in enumerate(open_children)
-    ]))["child"]
-    below = [shard_of(key, c) for c in open_children]
-    return F.element_at(F.array(*below), won + 1) if all(not c.children for c in open_children) else _pick(won, below)
-
-
-def _pick(won: Column, below: list[Column]) -> Column:
-    # CASE evaluates only the branch that won, so a row draws once for each level.
-    chosen = F.when(won == 0, below[0])
-    for i, column in enumerate(below[1:], 1):
-        chosen = chosen.when(won == i, column)
-    return chosen
+def _draw(key: Column, child: Column) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, child["name"]), 11) + F.lit(0.5)) / F.lit(float(2**53))
+    return -F.log(uniform) / child["weight"]
+
+
+def shard_of(key: Column, tree: Node) -> Column:
+    """The shard that ``key`` reaches from the root of ``tree``."""
+    nodes, depth = [(tree, 0)], 0
+    for node, level in nodes:  # grows as it goes: parents come before their children
+        nodes += [(c, level + 1) for c in node.children if c.weight > 0]
+        depth = max(depth, level)
+    number = {node.name: i for i, (node, _) in enumerate(nodes)}
+    # The children of each node; a shard leads to itself, so that all paths are equally long.
+    below = F.array(*[F.array(*[
+        F.struct(F.lit(c.name).alias("name"), F.lit(float(c.weight)).alias("weight"), F.lit(number[c.name]).alias("at"))
+        for c in (node.children or (node,)) if c.weight > 0
+    ]) for node, _ in nodes])
+    at = F.lit(0)
+    for _ in range(depth):
+        draws = F.transform(below[at], lambda c: F.struct(_draw(key, c).alias("draw"), c["at"].alias("at")))
+        at = F.array_min(draws)["at"]
+    return F.array(*[F.lit(-1 if node.shard is None else node.shard) for node, _ in nodes])[at]
 
 
 def assign_shards(docs: DataFrame, tree: Node, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
