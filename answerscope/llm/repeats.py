@@ -27,6 +27,7 @@ ANCHOR = WINDOW - PERIOD + 1
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 # Hashes compared at once within a task.
 CHUNK = 1 << 20
+MARK = -(1 << 31)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -52,15 +53,28 @@ def _aside(docs: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (docs * np.int64(0x5851F42D4C957F2D)) ^ (places * np.int64(0x14057B7EF767814F))
 
 
-def _table(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in columns.items()})
+def _packed(key: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket of keys, with arrays of its values: these shuffle in half the bytes of single rows."""
+    bucket = (key.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    filled, begins = np.unique(bucket[order], return_index=True)
+    offsets = pa.array(np.r_[begins, len(order)].astype(np.int32))
+    arrays = {name: pa.ListArray.from_arrays(offsets, pa.array(values[order])) for name, values in columns.items()}
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(filled), **arrays})
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors (key, doc, place); ``known`` if the same chunk of documents repeats them.
+def _unpacked(packed: DataFrame) -> DataFrame:
+    """Single rows again, all of a bucket in one partition."""
+    values = packed.columns[1:]
+    return packed.repartition("bucket").select("bucket", F.inline(F.arrays_zip(*values)))
 
-    A repeated anchor's rows go aside, and one row without a document stands
-    for them under its hash, so a very common anchor never fills one task.
+
+def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Anchors (key, doc, place), packed.
+
+    If a chunk of documents repeats an anchor, its rows go aside with place
+    -1 - p for p, and one ``MARK`` stands for them under its hash, so a very
+    common anchor never fills one task.
     """
     keys, docs, places, size = [], [], [], 0
 
@@ -69,11 +83,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared, which, count = np.unique(key, return_inverse=True, return_counts=True)
         known = count[which] > 1
         marks = shared[count > 1]
-        none = np.zeros(len(marks), np.int64)
-        absent = np.r_[np.zeros(len(key), bool), np.ones(len(marks), bool)]
-        return _table(key=np.r_[np.where(known, _aside(doc, place), key), marks],
-                      doc=pa.array(np.r_[doc, none], mask=absent), place=np.r_[place, none].astype(np.int32),
-                      known=np.r_[known, np.zeros(len(marks), bool)])
+        key = np.r_[np.where(known, _aside(doc, place), key), marks]
+        return _packed(key, buckets, key=key, doc=np.r_[doc, np.zeros(len(marks), np.int64)],
+                       place=np.r_[np.where(known, -1 - place, place), np.full(len(marks), MARK)].astype(np.int32))
 
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -90,11 +102,11 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compared()
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows (h1, h2, doc, start) that hold a repeated anchor.
+def _windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Windows (h1, h2, doc, start, n) that hold a repeated anchor, packed.
 
-    Of equal windows in a chunk only the first one is still open; the others
-    are ``known`` repeats and go aside as runs of ``n`` windows.
+    Of equal windows in a chunk only the first one is still open, with n = 0;
+    the others are repeats and go aside as runs of n windows.
     """
     found: list[tuple[np.ndarray, ...]] = []
     size = 0
@@ -112,11 +124,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.r_[begins[1:], len(order)][:len(begins)] - 1
         n = known_start[last] - known_start[begins] + 1
         run_doc, run_start = known_doc[begins], known_start[begins]
-        return _table(h1=np.r_[h1[new].view(np.int64), _aside(run_doc, run_start)],
-                      h2=np.r_[h2[new].view(np.int64), run_start],
-                      doc=np.r_[doc[new], run_doc], start=np.r_[start[new], run_start].astype(np.int32),
-                      n=np.r_[np.ones(new.sum(), np.int64), n].astype(np.int32),
-                      known=np.r_[np.zeros(new.sum(), bool), np.ones(len(begins), bool)])
+        h1 = np.r_[h1[new].view(np.int64), _aside(run_doc, run_start)]
+        return _packed(h1, buckets, h1=h1, h2=np.r_[h2[new].view(np.int64), run_start], doc=np.r_[doc[new], run_doc],
+                       start=np.r_[start[new], run_start].astype(np.int32),
+                       n=np.r_[np.zeros(new.sum(), np.int64), n].astype(np.int32))
 
     for batch in batches:
         for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
@@ -162,20 +173,23 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     one document, and each gets its result. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    anchors = texts.where("doc is not null").mapInArrow(_anchors, "key long, doc long, place int, known boolean")
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anchors = _unpacked(texts.where("doc is not null").mapInArrow(
+        lambda batches: _anchors(batches, buckets), "bucket int, key array<long>, doc array<long>, place array<int>"))
     shared = (
-        anchors.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("key")))
-        .where("doc is not null and (known or rows > 1)")
-        .groupBy("doc").agg(F.collect_list("place").alias("places"))
+        anchors.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("bucket", "key")))
+        .where(f"place != {MARK} and (place < 0 or rows > 1)")
+        .groupBy("doc").agg(F.collect_list(F.expr("if(place < 0, -1 - place, place)")).alias("places"))
     )
     # Both joins read one shuffle of the texts; outer joins keep its plan the same.
-    windows = texts.join(shared.hint("shuffle_hash"), "doc", "left").mapInArrow(
-        _windows, "h1 long, h2 long, doc long, start int, n int, known boolean")
-    first = F.min(F.struct("doc", "start")).over(Window.partitionBy("h1", "h2"))
+    windows = _unpacked(texts.join(shared.hint("shuffle_hash"), "doc", "left").mapInArrow(
+        lambda batches: _windows(batches, buckets),
+        "bucket int, h1 array<long>, h2 array<long>, doc array<long>, start array<int>, n array<int>"))
+    first = F.min(F.struct("doc", "start")).over(Window.partitionBy("bucket", "h1", "h2"))
     repeats = (
         windows.withColumn("first", first)
-        .where(F.col("known") | (F.struct("doc", "start") > F.col("first")))
-        .groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+        .where((F.col("n") > 0) | (F.struct("doc", "start") > F.col("first")))
+        .groupBy("doc").agg(F.collect_list(F.struct("start", F.greatest("n", F.lit(1)).alias("n"))).alias("runs"))
     )
     kept = F.pandas_udf(_kept, "n_words long, n_removed long, kept string")
     return texts.join(repeats.hint("shuffle_hash"), "doc", "left").select(
