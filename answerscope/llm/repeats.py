@@ -53,9 +53,9 @@ def _aside(docs: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (docs * np.int64(0x5851F42D4C957F2D)) ^ (places * np.int64(0x14057B7EF767814F))
 
 
-def _packed(key: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _packed(hashes: np.ndarray, buckets: int, /, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per bucket of keys, with arrays of its values: these shuffle in half the bytes of single rows."""
-    bucket = (key.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    bucket = (hashes.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     filled, begins = np.unique(bucket[order], return_index=True)
     offsets = pa.array(np.r_[begins, len(order)].astype(np.int32))
