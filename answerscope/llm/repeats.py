@@ -84,7 +84,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
         known = count[which] > 1
         marks = shared[count > 1]
         key = np.r_[np.where(known, _aside(doc, place), key), marks]
-        return _packed(key, buckets, key=key, doc=np.r_[doc, np.zeros(len(marks), np.int64)],
+        # Half a hash will do: a chance match only has some more windows compared.
+        return _packed(key, buckets, key=(key >> 32).astype(np.int32), doc=np.r_[doc, np.zeros(len(marks), np.int64)],
                        place=np.r_[np.where(known, -1 - place, place), np.full(len(marks), MARK)].astype(np.int32))
 
     for batch in batches:
@@ -175,7 +176,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchors = _unpacked(texts.where("doc is not null").mapInArrow(
-        lambda batches: _anchors(batches, buckets), "bucket int, key array<long>, doc array<long>, place array<int>"))
+        lambda batches: _anchors(batches, buckets), "bucket int, key array<int>, doc array<long>, place array<int>"))
     shared = (
         anchors.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("bucket", "key")))
         .where(f"place != {MARK} and (place < 0 or rows > 1)")
