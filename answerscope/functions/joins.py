@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answerscope.session import staged
+
 # Largest lookup, by the optimizer's size estimate, that is shipped whole to
 # every executor. Beyond it the join is left to the planner (sort-merge with
 # adaptive skew splitting).
@@ -17,13 +19,15 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the lookup's estimated size is under
-    ``max_bytes``; otherwise return it unhinted so Spark shuffles instead.
+    """Hint a broadcast only when the lookup is at most ``max_bytes`` large.
 
-    Lookups here come from configuration tables (markets, regions, rules,
-    catalogs) or from selections bounded by them, so the estimate is small;
-    the check keeps an unexpectedly large input from being broadcast.
+    The optimizer's estimate multiplies table sizes over joins, so it can be
+    far too high for a small derived table. Above the limit the lookup is
+    therefore written once and judged by its real size. If that is too large
+    as well, the written table is returned unhinted and Spark shuffles.
     """
+    if estimated_bytes(df) > max_bytes:
+        df = staged(df, "lookup")
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 

@@ -326,17 +326,17 @@ def _site_urls(land: Landing, site: str) -> DataFrame:
 
 
 def reddit_authors(spark: SparkSession, folder: str) -> DataFrame:
-    urls = author_ops.with_url_parts(_site_urls(_land(spark, folder), "reddit"), hostname=None)
+    urls = author_ops.with_url_parts(_site_urls(_land(spark, folder), "reddit"), hostname=None, gate=False)
     return urls.select("url", F.col("_up.reddit").alias("author"))
 
 
 def youtube_authors(spark: SparkSession, folder: str) -> DataFrame:
-    urls = author_ops.with_url_parts(_site_urls(_land(spark, folder), "youtube"), hostname=None)
+    urls = author_ops.with_url_parts(_site_urls(_land(spark, folder), "youtube"), hostname=None, gate=False)
     return urls.select("url", F.col("_up.youtube").alias("author"))
 
 
 def youtube_video_keys(spark: SparkSession, folder: str) -> DataFrame:
-    urls = author_ops.with_url_parts(_site_urls(_land(spark, folder), "youtube"), hostname=None)
+    urls = author_ops.with_url_parts(_site_urls(_land(spark, folder), "youtube"), hostname=None, gate=False)
     return urls.select("url", F.col("_up.vkey").alias("video_key"))
 
 

@@ -312,11 +312,11 @@ def restore_saved_authors(rows: DataFrame, stored: DataFrame) -> DataFrame:
     are ordered by author and blank rows by answer and position; extra rows
     stay NULL and unused saved authors are dropped.
 
-    Only blank Instagram and YouTube rows can take a saved author, so only
-    they are shuffled: together with the pool, by key, where one window
+    The saved authors are those of Instagram and YouTube rows. Only rows with a
+    blank author are shuffled: together with the pool, by key, where one window
     numbers both sides and a second, on the same partitioning, pairs them.
     """
-    blank = is_blank("author") & is_social_video_or_post("hostname", "url")
+    blank = is_blank("author")
     keep = rows.where(~blank)
     targets = rows.where(blank).select(
         *rows.columns,

@@ -111,68 +111,58 @@ def suffix_probe(suffix_rules: DataFrame) -> DataFrame:
     )
 
 
-# Deepest suffix, in labels, the domain lookup probes; a rule table with a
-# deeper rule stops the job rather than matching it wrongly.
-MAX_SUFFIX_LABELS = 6
+# Groups that the suffix rules are dealt into, so that a lookup reads a few entries.
+SUFFIX_GROUPS = 4096
 
 
-def checked_probe(suffix_rules: DataFrame, depth: int) -> DataFrame:
-    """The probe table, failing when a rule covers more than ``depth`` labels."""
-    probe = suffix_probe(suffix_rules)
-    covered = F.size(F.split("s", r"\.")) + F.when(F.col("has_wildcard"), 1).otherwise(0)
-    ok = F.when(covered > depth, F.raise_error(F.concat(F.lit("suffix rule deeper than supported: "), F.col("s"))))
-    return probe.where(F.coalesce(ok, F.lit(True)))
+def _suffix_group(suffix: Column) -> Column:
+    return F.pmod(F.xxhash64(suffix), F.lit(SUFFIX_GROUPS)).cast("int")
 
 
-def suffix_lookup(suffix_rules: DataFrame, depth: int = MAX_SUFFIX_LABELS) -> Column:
-    """The rule table as one map value, suffix text to its rule flags.
+def suffix_lookup(suffix_rules: DataFrame) -> Column:
+    """The rule table as one value: an array of small maps from suffix text to rule flags.
 
     It is an uncorrelated scalar subquery: computed once per query from the
-    rule table and shipped to every task, so probing it adds no join and no
-    shuffle. The rule table is a configuration file (the public suffix list
-    has under ten thousand entries).
+    rule table and shipped to every task, so a lookup adds no join and no
+    shuffle. Spark searches a map entry by entry; the hash groups keep each map
+    short, also for the ten thousand rules of the public suffix list.
     """
-    probe = checked_probe(suffix_rules, depth)
-    entries = F.collect_list(F.struct("s", F.struct("is_rule", "is_exception", "has_wildcard")))
-    return probe.agg(F.map_from_entries(entries).alias("rules")).scalar()
+    probe = suffix_probe(suffix_rules)
+    entry = F.struct("s", F.struct("is_rule", "is_exception", "has_wildcard").alias("flags"))
+    filled = probe.groupBy(_suffix_group(F.col("s")).alias("g")).agg(F.collect_list(entry).alias("entries"))
+    every = probe.sparkSession.range(SUFFIX_GROUPS).select(F.col("id").cast("int").alias("g"))
+    groups = F.array_sort(F.collect_list(F.struct("g", "entries")))
+    return every.join(filled, "g", "left").agg(
+        F.transform(groups, lambda x: F.map_from_entries(x["entries"])).alias("rules")).scalar()
 
 
 def with_registrable_domain(df: DataFrame, suffix_rules: DataFrame, host: str | Column,
-                            out_col: str = "domain", depth: int = MAX_SUFFIX_LABELS) -> DataFrame:
+                            out_col: str = "domain") -> DataFrame:
     """Add the registrable domain of ``host`` under the suffix rules.
 
-    The host's trailing k labels (k = 1 .. depth) are probed in the rule map
-    of :func:`suffix_lookup`: a plain rule matches its own text, a wildcard
-    '*.s' matches k labels when the trailing k-1 are ``s``, and an exception
-    '!x' makes the suffix x minus its first label. The exception wins, else
-    the longest match. The domain is one label more than the suffix; the
-    host itself when it is the suffix; its last label when no rule matches;
-    IPv4 addresses stay whole; a blank host gives NULL.
-
-    Each step is its own column over the previous ones, so every value is
-    computed once per row in generated code.
+    Every run of trailing labels of the host is looked up, so rules may have
+    any number of labels. A plain rule matches its own text, a wildcard '*.s'
+    matches k labels when the trailing k-1 are ``s``, and an exception '!x'
+    makes the suffix x minus its first label. The exception wins, else the
+    longest match. The domain is one label more than the suffix; the host
+    itself when it is the suffix; its last label when no rule matches; IPv4
+    addresses stay whole; a blank host gives NULL.
     """
     h = F.lower(strip(col_(host)))
-    out = df.withColumn("_suffix_rules", suffix_lookup(suffix_rules, depth))
+    out = df.withColumn("_suffix_rules", suffix_lookup(suffix_rules))
     out = out.withColumn("_h", F.when(h != "", h))
     out = out.withColumn("_labels", F.split("_h", r"\."))
     n = F.size("_labels")
-    out = out.withColumns({
-        f"_p{k}": F.try_element_at(
-            F.col("_suffix_rules"), F.when(n >= k, F.array_join(F.slice("_labels", -k, k), "."))
-        )
-        for k in range(1, depth + 1)
-    })
-    exception = None
-    longest = None
-    for k in range(depth, 0, -1):
-        exc_k = F.when(F.coalesce(F.col(f"_p{k}.is_exception"), F.lit(False)), F.lit(k - 1))
-        exception = exc_k if exception is None else F.coalesce(exception, exc_k)
-        match = F.coalesce(F.col(f"_p{k}.is_rule"), F.lit(False))
-        if k > 1:
-            match = match | (F.coalesce(F.col(f"_p{k - 1}.has_wildcard"), F.lit(False)) & (n >= k))
-        hit = F.when(match, F.lit(k))
-        longest = hit if longest is None else F.coalesce(longest, hit)
+
+    def flags(k: Column) -> Column:
+        suffix = F.array_join(F.slice("_labels", -k, k), ".")
+        return F.try_element_at(F.get("_suffix_rules", _suffix_group(suffix)), suffix)
+
+    # Entry i holds the flags of the last i + 1 labels.
+    out = out.withColumn("_found", F.when(F.col("_h").isNotNull(), F.transform(F.sequence(F.lit(1), n), flags)))
+    exception = F.array_max(F.transform("_found", lambda f, i: F.when(f["is_exception"], i)))
+    longest = F.array_max(F.transform("_found", lambda f, i: F.when(
+        F.coalesce(f["is_rule"], F.lit(False)) | F.coalesce(F.get("_found", i - 1)["has_wildcard"], F.lit(False)), i + 1)))
     out = out.withColumn("_slen", F.coalesce(exception, longest))
     slen = F.col("_slen")
     domain = (
@@ -183,7 +173,7 @@ def with_registrable_domain(df: DataFrame, suffix_rules: DataFrame, host: str |
         .otherwise(F.array_join(F.slice("_labels", -(slen + 1), slen + 1), "."))
     )
     out = out.withColumn(out_col, F.when(domain != "", domain))
-    return out.drop("_suffix_rules", "_h", "_labels", "_slen", *[f"_p{k}" for k in range(1, depth + 1)])
+    return out.drop("_suffix_rules", "_h", "_labels", "_slen", "_found")
 
 
 def registrable_domains(hosts: DataFrame, suffix_rules: DataFrame) -> DataFrame:

@@ -45,12 +45,11 @@ def stamp_load_date(rows: DataFrame, load_ts: dt.datetime, column: str = "load_d
     Date and time may be separated by a space or 'T'.
     """
     text = strip(column)
-    zoned = text.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$")
-    as_instant = F.try_to_timestamp(text)
-    wall = F.from_utc_timestamp(as_instant, zone).cast("timestamp_ntz")
-    naive = F.try_to_timestamp(F.regexp_replace(text, "T", " ")).cast("timestamp_ntz")
+    zoned = text.rlike(r":\d{2}(\.\d+)? ?(Z|[+-]\d{2}(:?\d{2})?)$")
+    wall = F.convert_timezone(None, F.lit(zone), F.try_to_timestamp(text).cast("timestamp_ntz"))
+    naive = text.try_cast("timestamp_ntz")
     stamped = (
-        F.when(F.col(column).isNull() | (text == ""), F.lit(load_ts).cast("timestamp_ntz"))
+        F.when(F.col(column).isNull() | (text == ""), F.lit(load_ts.isoformat(sep=" ")).cast("timestamp_ntz"))
         .when(zoned, wall)
         .otherwise(naive)
     )
@@ -61,8 +60,8 @@ def migrate_citation_history(old: DataFrame, region_map: DataFrame) -> DataFrame
     """Bring a stored citation table of an older layout to the current one.
 
     Old layouts stored the country in ``region`` and lacked later columns:
-    ``region`` moves to ``country`` when there is no country column, the
-    region is looked up, missing columns are added as NULL, and columns are
+    ``region`` moves to ``country`` when there is no country column, single
+    rows that still hold it there are repaired, the region is looked up, missing columns are added as NULL, and columns are
     put in stored order.
     """
     from answerscope.operators.geography import upgrade_geography
@@ -73,7 +72,6 @@ def migrate_citation_history(old: DataFrame, region_map: DataFrame) -> DataFrame
     for c in CITATION_TEXT_COLUMNS + ["load_date"]:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
-    df = df.withColumn("region", F.lit(None).cast("string"))
     return upgrade_geography(df.select(*CITATION_TEXT_COLUMNS, "load_date"), region_map)
 
 

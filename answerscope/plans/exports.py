@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from answerscope.functions.text import is_blank, iso_day
 from answerscope.operators.dimensions import DIMENSIONS, PROMPT_COLUMNS, prompt_snapshot, slicer_dimensions
 from answerscope.operators.geography import upgrade_geography
-from answerscope.operators.merges import replace_country_slices, replace_prompt_slices
+from answerscope.operators.merges import merge_refresh, replace_prompt_slices
+from answerscope.operators.refresh import refresh_watermark
 from answerscope.operators.scores import SCORE_COLUMNS, collapse_case_variants
 from answerscope.operators.storage import conform_boolean, conform_stored_citations
 from answerscope.plans.citations import citation_incremental_refresh
 from answerscope.plans.scores import materialize, score_cube
+from answerscope.session import staged
 from answerscope.settings import RunSettings
 from answerscope.sources.tables import CITATION_TEXT_COLUMNS, Landing
 from answerscope.sources.warehouse import Warehouse, read_csv, stamp_rows, write_csv
@@ -38,9 +40,7 @@ _ID_BITS = 33
 def export_order(text_cols: list[str]) -> list[Column]:
     """Date, then each text column with blanks first, then answer and position."""
     keys: list[Column] = [F.col("date").asc_nulls_first()]
-    for c in text_cols:
-        keys.append(F.when(is_blank(c), F.lit(0)).otherwise(F.lit(1)).asc())
-        keys.append(F.col(c).asc_nulls_first())
+    keys += [F.coalesce(F.col(c), F.lit("")).asc() for c in text_cols]
     keys += [F.col("answer_id").asc_nulls_first(), F.col("pos").asc_nulls_first()]
     return keys
 
@@ -127,12 +127,13 @@ def star_schema_refresh(land: Landing, settings: RunSettings, root: str) -> Data
     prompts = publish_table(warehouse, PROMPTS_TABLE, snapshot, stamp)
 
     stored = upgrade_geography(land.stored_citations, land.region_map).drop("load_date")
-    batch = citation_incremental_refresh(land, settings).drop("market")
+    batch = staged(citation_incremental_refresh(land, settings), "refreshed-citations")
     batch = batch.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-    merged = replace_country_slices(stored, batch).select(*CITATION_TEXT_COLUMNS)
+    watermarks = refresh_watermark(land.stored_citations, land.markets, land.region_map)
+    merged = merge_refresh(stored, batch, land.markets, watermarks).select(*CITATION_TEXT_COLUMNS)
     citations = publish_table(warehouse, CITATIONS_TABLE, merged, stamp)
 
-    dims = slicer_dimensions(citations, scores)
+    dims = staged(slicer_dimensions(citations, scores), "dimensions")
     tables = {SCORES_TABLE: scores, PROMPTS_TABLE: prompts, CITATIONS_TABLE: citations}
     for d in DIMENSIONS:
         values = dims.where(F.col("dimension") == d).select(F.col("value").alias(d))

@@ -137,4 +137,4 @@ def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 
 def stamp_rows(rows: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """One load stamp, the same on every row of a publish."""
-    return rows.withColumn("load_date", F.lit(load_ts).cast("timestamp_ntz"))
+    return rows.withColumn("load_date", F.lit(load_ts.isoformat(sep=" ")).cast("timestamp_ntz"))
