@@ -34,7 +34,7 @@ from answerscope.operators import storage as storage_ops
 from answerscope.plans import citations as citation_plans
 from answerscope.plans import exports as export_plans
 from answerscope.plans import scores as score_plans
-from answerscope.session import staging_path
+from answerscope.session import staged, staging_path
 from answerscope.settings import RunSettings
 from answerscope.sources import warehouse as wh
 from answerscope.sources.tables import CITATION_TEXT_COLUMNS, Landing
@@ -55,6 +55,18 @@ def _land(spark: SparkSession, folder: str) -> Landing:
     return Landing(spark, folder)
 
 
+def _warehouse(spark: SparkSession) -> wh.Warehouse:
+    """A fresh warehouse folder, as each replay starts from the landed tables."""
+    return wh.Warehouse(spark, staging_path(spark, "warehouse"), export_plans.TABLE_COLUMNS)
+
+
+def _published_citations(land: Landing, rows: DataFrame, refreshed: bool = False) -> DataFrame:
+    """Write a citation build once, merge it into the stored fact, and return the build."""
+    batch = staged(rows, "citation-build")
+    export_plans.publish_citations(land, SNAPSHOT, batch, _warehouse(land.spark), refreshed)
+    return batch
+
+
 def _scan(land: Landing, columns: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     return answer_ops.answers_scan(land.answers, land.markets, SNAPSHOT.scan_end(), columns=columns, dedupe=dedupe)
 
@@ -82,8 +94,10 @@ def _selection(land: Landing) -> score_plans.Selection:
 # ------------------------------------------------------------ score cube
 
 def score_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily score fact of the selected brands, zero-filled and collapsed."""
-    return score_plans.score_cube(_land(spark, folder), SNAPSHOT)
+    """Daily score fact of the selected brands, zero-filled and collapsed; replaces the stored one."""
+    cube = score_plans.score_cube(_land(spark, folder), SNAPSHOT)
+    stored = export_plans.publish_table(_warehouse(spark), export_plans.SCORES_TABLE, cube, SNAPSHOT.stamp())
+    return stored.drop("load_date")
 
 
 def score_cube_from_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,19 +249,30 @@ def region_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ citations
 
 def citation_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return citation_plans.citation_fact(_land(spark, folder), SNAPSHOT)
+    land = _land(spark, folder)
+    return _published_citations(land, citation_plans.citation_fact(land, SNAPSHOT))
 
 
 def citation_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return citation_plans.citation_incremental_refresh(_land(spark, folder), SNAPSHOT)
+    land = _land(spark, folder)
+    return _published_citations(land, citation_plans.citation_incremental_refresh(land, SNAPSHOT), refreshed=True)
 
 
 def citation_repull_through_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return citation_plans.citation_repull_through_latest(_land(spark, folder), SNAPSHOT)
+    land = _land(spark, folder)
+    return _published_citations(land, citation_plans.citation_repull_through_latest(land, SNAPSHOT))
 
 
 def citation_reenrich_history(spark: SparkSession, folder: str) -> DataFrame:
-    return citation_plans.citation_reenrich_history(_land(spark, folder), SNAPSHOT).rows
+    land = _land(spark, folder)
+    result = citation_plans.citation_reenrich_history(land, SNAPSHOT)
+    rows = staged(result.rows, "reenriched-citations")
+    text = rows.withColumn("date", F.date_format("date", "yyyy-MM-dd")).select(*CITATION_TEXT_COLUMNS)
+    export_plans.publish_table(_warehouse(spark), export_plans.CITATIONS_TABLE, text, SNAPSHOT.stamp())
+    coverage = result.coverage_before.withColumn("moment", F.lit("before")).unionByName(
+        author_ops.author_coverage(rows).withColumn("moment", F.lit("after")))
+    staged(coverage, "author-coverage")
+    return rows
 
 
 def citation_backfill_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,9 +282,9 @@ def citation_backfill_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = backfill_ops.backfill_folders(spark, starts, SNAPSHOT.scan_end(), fresh=True)
     backfill_ops.run_backfill_stream(spark, os.path.join(folder, "answers*.parquet"), land.markets,
                                      SNAPSHOT.scan_end(), run)
-    staged = backfill_ops.staged_answers(spark, run)
-    rows = citation_plans.citation_rows(land, SNAPSHOT, answers=staged)
-    return rows.select(*citation_plans.OUTPUT_COLUMNS)
+    answers = backfill_ops.staged_answers(spark, run)
+    rows = citation_plans.citation_rows(land, SNAPSHOT, answers=answers)
+    return _published_citations(land, rows.select(*citation_plans.OUTPUT_COLUMNS))
 
 
 def explode_citations(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,22 +485,30 @@ def owned_citation_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def prompt_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
-    return dim_ops.prompt_snapshot(land.prompts, land.markets)
+    snapshot = staged(dim_ops.prompt_snapshot(land.prompts, land.markets), "prompt-snapshot")
+    export_plans.publish_table(_warehouse(spark), export_plans.PROMPTS_TABLE, snapshot.select(*dim_ops.PROMPT_COLUMNS),
+                               SNAPSHOT.stamp())
+    return snapshot
 
 
 def slicer_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
     citations = geo_ops.upgrade_geography(land.stored_citations, land.region_map)
     scores = score_plans.score_cube(land, SNAPSHOT)
-    return dim_ops.slicer_dimensions(citations, scores)
+    dims = staged(dim_ops.slicer_dimensions(citations, scores), "dimensions")
+    export_plans.publish_dimensions(dims, SNAPSHOT, _warehouse(spark))
+    return dims
 
 
 def replace_country_slices(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
     stored = geo_ops.upgrade_geography(land.stored_citations, land.region_map).drop("load_date")
     stored = stored.withColumn("date", iso_day("date"))
-    batch = citation_plans.citation_fact(land, SNAPSHOT).drop("market")
-    return merge_ops.replace_country_slices(stored, batch)
+    batch = staged(citation_plans.citation_fact(land, SNAPSHOT), "citation-build").drop("market")
+    merged = staged(merge_ops.replace_country_slices(stored, batch), "merged-citations")
+    text = merged.withColumn("date", F.date_format("date", "yyyy-MM-dd")).select(*CITATION_TEXT_COLUMNS)
+    export_plans.publish_table(_warehouse(spark), export_plans.CITATIONS_TABLE, text, SNAPSHOT.stamp())
+    return merged
 
 
 def replace_prompt_slices(spark: SparkSession, folder: str) -> DataFrame:

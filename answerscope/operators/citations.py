@@ -136,12 +136,18 @@ def suffix_lookup(suffix_rules: DataFrame) -> Column:
         F.transform(groups, lambda x: F.map_from_entries(x["entries"])).alias("rules")).scalar()
 
 
+def suffix_depth(suffix_rules: DataFrame) -> int:
+    """Most labels that a rule of the table covers."""
+    labels = F.size(F.split("s", r"\.")) + F.col("has_wildcard").cast("int")
+    return suffix_probe(suffix_rules).agg(F.max(labels)).first()[0] or 0
+
+
 def with_registrable_domain(df: DataFrame, suffix_rules: DataFrame, host: str | Column,
                             out_col: str = "domain") -> DataFrame:
     """Add the registrable domain of ``host`` under the suffix rules.
 
-    Every run of trailing labels of the host is looked up, so rules may have
-    any number of labels. A plain rule matches its own text, a wildcard '*.s'
+    The host's trailing k labels are looked up for every k up to the longest
+    rule's number of labels. A plain rule matches its own text, a wildcard '*.s'
     matches k labels when the trailing k-1 are ``s``, and an exception '!x'
     makes the suffix x minus its first label. The exception wins, else the
     longest match. The domain is one label more than the suffix; the host
@@ -149,21 +155,25 @@ def with_registrable_domain(df: DataFrame, suffix_rules: DataFrame, host: str |
     addresses stay whole; a blank host gives NULL.
     """
     h = F.lower(strip(col_(host)))
-    out = df.withColumn("_suffix_rules", suffix_lookup(suffix_rules))
-    out = out.withColumn("_h", F.when(h != "", h))
+    out = df.withColumn("_h", F.when(h != "", h))
     out = out.withColumn("_labels", F.split("_h", r"\."))
     n = F.size("_labels")
-
-    def flags(k: Column) -> Column:
-        suffix = F.array_join(F.slice("_labels", -k, k), ".")
-        return F.try_element_at(F.get("_suffix_rules", _suffix_group(suffix)), suffix)
-
-    # Entry i holds the flags of the last i + 1 labels.
-    out = out.withColumn("_found", F.when(F.col("_h").isNotNull(), F.transform(F.sequence(F.lit(1), n), flags)))
-    exception = F.array_max(F.transform("_found", lambda f, i: F.when(f["is_exception"], i)))
-    longest = F.array_max(F.transform("_found", lambda f, i: F.when(
-        F.coalesce(f["is_rule"], F.lit(False)) | F.coalesce(F.get("_found", i - 1)["has_wildcard"], F.lit(False)), i + 1)))
-    out = out.withColumn("_slen", F.coalesce(exception, longest))
+    # Used in place: as a column, the whole table would be copied into every row.
+    rules = suffix_lookup(suffix_rules)
+    depth = suffix_depth(suffix_rules)
+    for k in range(1, depth + 1):
+        out = out.withColumn(f"_s{k}", F.when(n >= k, F.array_join(F.slice("_labels", -k, k), ".")))
+    out = out.withColumns({
+        f"_p{k}": F.try_element_at(F.get(rules, _suffix_group(F.col(f"_s{k}"))), F.col(f"_s{k}"))
+        for k in range(1, depth + 1)
+    })
+    flag = lambda k, name: F.coalesce(F.col(f"_p{k}.{name}"), F.lit(False))
+    exceptions, matches = [F.lit(None).cast("int")], [F.lit(None).cast("int")]
+    for k in range(depth, 0, -1):
+        exceptions.append(F.when(flag(k, "is_exception"), F.lit(k - 1)))
+        wildcard = flag(k - 1, "has_wildcard") & (n >= k) if k > 1 else F.lit(False)
+        matches.append(F.when(flag(k, "is_rule") | wildcard, F.lit(k)))
+    out = out.withColumn("_slen", F.coalesce(*exceptions, *matches))
     slen = F.col("_slen")
     domain = (
         F.when(F.col("_h").isNull(), F.lit(None).cast("string"))
@@ -173,7 +183,7 @@ def with_registrable_domain(df: DataFrame, suffix_rules: DataFrame, host: str |
         .otherwise(F.array_join(F.slice("_labels", -(slen + 1), slen + 1), "."))
     )
     out = out.withColumn(out_col, F.when(domain != "", domain))
-    return out.drop("_suffix_rules", "_h", "_labels", "_slen", "_found")
+    return out.drop("_h", "_labels", "_slen", *[f"_{x}{k}" for x in "sp" for k in range(1, depth + 1)])
 
 
 def registrable_domains(hosts: DataFrame, suffix_rules: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from answerscope.functions.text import is_blank, iso_day
 from answerscope.operators.dimensions import DIMENSIONS, PROMPT_COLUMNS, prompt_snapshot, slicer_dimensions
 from answerscope.operators.geography import upgrade_geography
-from answerscope.operators.merges import merge_refresh, replace_prompt_slices
+from answerscope.operators.merges import merge_refresh, replace_country_slices, replace_prompt_slices
 from answerscope.operators.refresh import refresh_watermark
 from answerscope.operators.scores import SCORE_COLUMNS, collapse_case_variants
 from answerscope.operators.storage import conform_boolean, conform_stored_citations
@@ -112,6 +112,32 @@ def _summary(spark, tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def publish_citations(land: Landing, settings: RunSettings, batch: DataFrame, warehouse: Warehouse,
+                      refreshed: bool = False) -> DataFrame:
+    """Merge a citation build into the stored fact and replace that table.
+
+    A full build replaces the stored rows of its countries. With ``refreshed``
+    the batch comes from an incremental refresh, see :func:`merge_refresh`.
+    """
+    stored = upgrade_geography(land.stored_citations, land.region_map).drop("load_date")
+    batch = batch.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+    if refreshed:
+        watermarks = refresh_watermark(land.stored_citations, land.markets, land.region_map)
+        merged = merge_refresh(stored, batch, land.markets, watermarks)
+    else:
+        merged = replace_country_slices(stored, batch)
+    return publish_table(warehouse, CITATIONS_TABLE, merged.select(*CITATION_TEXT_COLUMNS), settings.stamp())
+
+
+def publish_dimensions(dims: DataFrame, settings: RunSettings, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the five slicer dimension tables."""
+    return {
+        f"dim_{d}": publish_table(warehouse, f"dim_{d}", dims.where(F.col("dimension") == d)
+                                  .select(F.col("value").alias(d)), settings.stamp())
+        for d in DIMENSIONS
+    }
+
+
 def star_schema_refresh(land: Landing, settings: RunSettings, root: str) -> DataFrame:
     """Daily run for all markets in one plan per table: score cube, prompt
     snapshot and citation refresh merged into the combined facts, then the
@@ -126,18 +152,12 @@ def star_schema_refresh(land: Landing, settings: RunSettings, root: str) -> Data
         snapshot = replace_prompt_slices(warehouse.read(PROMPTS_TABLE).select(*PROMPT_COLUMNS), snapshot)
     prompts = publish_table(warehouse, PROMPTS_TABLE, snapshot, stamp)
 
-    stored = upgrade_geography(land.stored_citations, land.region_map).drop("load_date")
     batch = staged(citation_incremental_refresh(land, settings), "refreshed-citations")
-    batch = batch.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-    watermarks = refresh_watermark(land.stored_citations, land.markets, land.region_map)
-    merged = merge_refresh(stored, batch, land.markets, watermarks).select(*CITATION_TEXT_COLUMNS)
-    citations = publish_table(warehouse, CITATIONS_TABLE, merged, stamp)
+    citations = publish_citations(land, settings, batch, warehouse, refreshed=True)
 
     dims = staged(slicer_dimensions(citations, scores), "dimensions")
     tables = {SCORES_TABLE: scores, PROMPTS_TABLE: prompts, CITATIONS_TABLE: citations}
-    for d in DIMENSIONS:
-        values = dims.where(F.col("dimension") == d).select(F.col("value").alias(d))
-        tables[f"dim_{d}"] = publish_table(warehouse, f"dim_{d}", values, stamp)
+    tables |= publish_dimensions(dims, settings, warehouse)
     return _summary(land.spark, tables)
 
 
