@@ -22,6 +22,7 @@ from answerscope.operators import answers as answer_ops
 from answerscope.operators import authors as author_ops
 from answerscope.operators import brands as brand_ops
 from answerscope.operators import citations as citation_ops
+from answerscope.operators import competition as rival_ops
 from answerscope.operators import dimensions as dim_ops
 from answerscope.operators import geography as geo_ops
 from answerscope.operators import merges as merge_ops
@@ -464,6 +465,44 @@ def approx_distinct_cited_urls(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_ops.approx_distinct_cited_urls(_exploded(_land(spark, folder)))
 
 
+# ------------------------------------------------------------ competition reports
+
+def brand_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each competitor appears with us in answers, and who comes first."""
+    land = _land(spark, folder)
+    return rival_ops.brand_head_to_head(_scan(land, ["answer_id", "market", "platform", "mentions"]), land.markets)
+
+
+def prompt_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers, own visibility and strongest competitor of every tracked prompt."""
+    land = _land(spark, folder)
+    answers = _scan(land, ["answer_id", "market", "date", "prompt", "mentions"])
+    return rival_ops.prompt_performance(dim_ops.prompt_snapshot(land.prompts, land.markets), answers, land.markets)
+
+
+def source_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cited domains whose answers name competitors but not us."""
+    land = _land(spark, folder)
+    return rival_ops.source_gap_report(_scan(land), land.markets, land.suffix_rules)
+
+
+def weekly_visibility_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's visibility in the last complete seven days against the seven before."""
+    land = _land(spark, folder)
+    week_start = SNAPSHOT.today() - dt.timedelta(days=7)
+    recent = land.answers.where(F.col("date") >= (week_start - dt.timedelta(days=7)).isoformat())
+    answers = answer_ops.answers_scan(recent, land.markets, SNAPSHOT.scan_end(),
+                                      columns=["answer_id", "market", "date", "topic", "platform", "mentions"])
+    return rival_ops.weekly_visibility_change(answers, week_start)
+
+
+def visibility_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported visibility against the visibility computed from the answers."""
+    land = _land(spark, folder)
+    answers = _scan(land, ["answer_id", *rival_ops.SLICE, "mentions"])
+    return rival_ops.visibility_reconciliation(land.visibility_daily, answers, land.markets, SNAPSHOT.scan_end())
+
+
 # ------------------------------------------------------------ dimensions and merges
 
 def prompts_scan(spark: SparkSession, folder: str) -> DataFrame:

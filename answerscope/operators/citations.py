@@ -8,6 +8,8 @@ dominate the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,13 @@ FACT_COLUMNS = [
 OWNED = "Owned"
 
 
-def explode_citations(scanned: DataFrame) -> DataFrame:
+def explode_citations(scanned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per citation: detail entries when present, else the bare URL
     strings (NULL entries skipped), with answer fields repeated.
 
     A single ``posexplode`` over a unified list keeps the step narrow;
-    ``pos`` is the entry's index in its list.
+    ``pos`` is the entry's index in its list. ``keep`` names further answer
+    columns to repeat.
     """
     details = F.col("citation_details")
     from_details = F.transform(
@@ -61,6 +64,7 @@ def explode_citations(scanned: DataFrame) -> DataFrame:
         empty_to_null("prompt").alias("prompt"),
         pipe_join("tags").alias("tags"),
         pipe_join("mentions").alias("mentioned"),
+        *keep,
         F.posexplode(items).alias("pos", "_c"),
     )
     rows = rows.where((F.col("_c.source") == "details") | F.col("_c.url").isNotNull())
@@ -68,7 +72,7 @@ def explode_citations(scanned: DataFrame) -> DataFrame:
         "answer_id", F.col("pos").cast("int").alias("pos"), F.col("_c.source").alias("source"),
         "market", "date", "topic", "platform", F.col("_c.category").alias("category"), "mentioned",
         F.col("_c.url").alias("url"), F.col("_c.hostname").alias("hostname"), F.col("_c.path").alias("path"),
-        "prompt", "tags", "country",
+        "prompt", "tags", "country", *keep,
     )
 
 
