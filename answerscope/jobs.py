@@ -259,6 +259,23 @@ def citation_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _published_citations(land, citation_plans.citation_incremental_refresh(land, SNAPSHOT), refreshed=True)
 
 
+def citation_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined stored fact after refreshing known markets and building new ones."""
+    land = _land(spark, folder)
+    rows = staged(citation_plans.citation_daily_run(land, SNAPSHOT), "combined-citations")
+    text = rows.withColumn("date", F.date_format("date", "yyyy-MM-dd")).select(*CITATION_TEXT_COLUMNS)
+    export_plans.publish_table(_warehouse(spark), export_plans.CITATIONS_TABLE, text, SNAPSHOT.stamp())
+    return rows
+
+
+def late_answer_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Citations of answers that landed after their day was loaded, appended to the stored fact."""
+    land = _land(spark, folder)
+    warehouse = _warehouse(spark)
+    warehouse.replace(export_plans.CITATIONS_TABLE, storage_ops.stamp_load_date(land.stored_citations, SNAPSHOT.stamp()))
+    return export_plans.repair_late_answers(land, SNAPSHOT, warehouse)
+
+
 def citation_repull_through_latest(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
     return _published_citations(land, citation_plans.citation_repull_through_latest(land, SNAPSHOT))

@@ -8,6 +8,8 @@ up, and a stored author is never overwritten by a blank.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -243,13 +245,15 @@ def with_lookup_key(rows: DataFrame) -> DataFrame:
                                                            F.col("_up.lk_key").alias("key"))))
 
 
-def author_worklist(rows: DataFrame, live_from: Column | None, instagram: bool = True) -> DataFrame:
+def author_worklist(rows: DataFrame, live_from: Column | None, instagram: bool = True,
+                    scope: Sequence[str] = ()) -> DataFrame:
     """Distinct (site, key) still needing an author among rows dated from
     ``live_from`` on (or undated), with the URL of the first such row by
     answer and position.
 
     ``rows`` need answer_id, pos, date, url, hostname and author; ``live_from``
-    may be a column (per market), a literal date, or None for every row.
+    may be a column (per market), a literal date, or None for every row. With
+    ``scope`` (such as market) each value of these columns gets a list of its own.
     """
     live = F.lit(True) if live_from is None else (F.col("date").isNull() | (F.col("date") >= live_from))
     cand = with_lookup_key(rows).where(
@@ -257,25 +261,28 @@ def author_worklist(rows: DataFrame, live_from: Column | None, instagram: bool =
     )
     if not instagram:
         cand = cand.where(F.col("_lk.site") != "instagram")
-    return cand.groupBy(F.col("_lk.site").alias("site"), F.col("_lk.key").alias("key")).agg(
+    return cand.groupBy(*scope, F.col("_lk.site").alias("site"), F.col("_lk.key").alias("key")).agg(
         F.min_by("url", F.struct("answer_id", "pos")).alias("url")
     )
 
 
-def apply_author_lookups(rows: DataFrame, worklist: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Fill blank authors from resolved keys that are on the worklist.
+def apply_author_lookups(rows: DataFrame, worklist: DataFrame | None, resolved: DataFrame,
+                         scope: Sequence[str] = ()) -> DataFrame:
+    """Fill blank authors from resolved keys that are on the worklist, of the
+    row's own ``scope`` if the worklist has one. Without a worklist every
+    resolved key counts, as when every row is live.
 
     The lookup side is worklist keys with an author; adaptive execution
     broadcasts it when small. Rows without a key get a scattered join key so
     they never pile up in one shuffle partition.
     """
-    found = resolved.join(worklist.select("site", "key"), ["site", "key"], "left_semi").select(
-        F.concat_ws("\u0001", "site", "key").alias("_jk"), F.col("author").alias("_found")
-    )
+    if worklist is not None:
+        resolved = resolved.join(worklist.select(*scope, "site", "key"), ["site", "key"])
+    found = resolved.select(F.concat_ws("\u0001", *scope, "site", "key").alias("_jk"), F.col("author").alias("_found"))
     keyed = with_lookup_key(rows)
     jk = F.when(
         is_blank("author") & F.col("_lk.site").isNotNull(),
-        F.concat_ws("\u0001", F.col("_lk.site"), F.col("_lk.key")),
+        F.concat_ws("\u0001", *scope, F.col("_lk.site"), F.col("_lk.key")),
     )
     salt = [F.col(c) for c in ("url", "answer_id", "pos", "date", "country", "topic", "platform", "prompt")
             if c in rows.columns]

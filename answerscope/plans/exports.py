@@ -15,7 +15,7 @@ from answerscope.operators.merges import merge_refresh, replace_country_slices,
 from answerscope.operators.refresh import refresh_watermark
 from answerscope.operators.scores import SCORE_COLUMNS, collapse_case_variants
 from answerscope.operators.storage import conform_boolean, conform_stored_citations
-from answerscope.plans.citations import citation_incremental_refresh
+from answerscope.plans.citations import OUTPUT_COLUMNS, citation_incremental_refresh, late_citations
 from answerscope.plans.scores import materialize, score_cube
 from answerscope.session import staged
 from answerscope.settings import RunSettings
@@ -25,12 +25,14 @@ from answerscope.sources.warehouse import Warehouse, read_csv, stamp_rows, write
 SCORES_TABLE = "fact_scores_summarized"
 CITATIONS_TABLE = "fact_raw_citations"
 PROMPTS_TABLE = "dim_prompt"
+LATE_TABLE = "late_citations"
 
 # Stored column order of every published table.
 TABLE_COLUMNS: dict[str, list[str]] = {
     SCORES_TABLE: SCORE_COLUMNS + ["load_date"],
     CITATIONS_TABLE: CITATION_TEXT_COLUMNS + ["load_date"],
     PROMPTS_TABLE: PROMPT_COLUMNS + ["load_date"],
+    LATE_TABLE: ["answer_id", "pos", *OUTPUT_COLUMNS, "load_date"],
     **{f"dim_{d}": [d, "load_date"] for d in DIMENSIONS},
 }
 
@@ -129,6 +131,24 @@ def publish_citations(land: Landing, settings: RunSettings, batch: DataFrame, wa
     return publish_table(warehouse, CITATIONS_TABLE, merged.select(*CITATION_TEXT_COLUMNS), settings.stamp())
 
 
+def repair_late_answers(land: Landing, settings: RunSettings, warehouse: Warehouse) -> DataFrame:
+    """Append the citations of late answers to the stored fact; return them.
+
+    Each repair is first kept as a version of its own table, which tells later
+    runs what is repaired. It is then appended to the fact under that version's
+    name, so a run that stopped in between is completed by the next one, and no
+    answer is added twice.
+    """
+    earlier = warehouse.versions(LATE_TABLE)
+    repaired = land.spark.read.parquet(*earlier) if earlier else None
+    rows = late_citations(land, settings, repaired)
+    current = warehouse.replace(LATE_TABLE, stamp_rows(rows, settings.stamp()))
+    for repair in [*earlier, current]:
+        text = land.spark.read.parquet(repair).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+        warehouse.append(CITATIONS_TABLE, text.select(*TABLE_COLUMNS[CITATIONS_TABLE]), os.path.basename(repair).split("=")[-1])
+    return land.spark.read.parquet(current).drop("load_date")
+
+
 def publish_dimensions(dims: DataFrame, settings: RunSettings, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the five slicer dimension tables."""
     return {

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
+BATCH_PREFIX = "added="
 COMMIT_MARKER = "_SUCCESS"
 
 # CSV dialect of exports: quotes doubled, padding kept, quoted newlines.
@@ -108,11 +109,29 @@ class Warehouse:
         rows.write.mode("errorifexists").parquet(target)
         return target
 
+    def batches(self, name: str) -> list[str]:
+        """Folders of the committed batches appended to any version."""
+        base = self.table_dir(name)
+        found = [os.path.join(base, c) for c in _children(self.spark, base) if c.startswith(BATCH_PREFIX)]
+        return [path for path in found if _exists(self.spark, os.path.join(path, COMMIT_MARKER))]
+
+    def append(self, name: str, rows: DataFrame, batch: str) -> None:
+        """Add ``rows`` to the newest version without rewriting it. A batch
+        that was added before, to whatever version, is not added again."""
+        self.check(name, rows)
+        if any(path.endswith(f"={batch}") for path in self.batches(name)):
+            return
+        version = os.path.basename(self.versions(name)[-1]).removeprefix(VERSION_PREFIX)
+        folder = f"{BATCH_PREFIX}{version}={uuid.uuid4().hex[:12]}={batch}"
+        rows.write.mode("errorifexists").parquet(os.path.join(self.table_dir(name), folder))
+
     def read(self, name: str) -> DataFrame:
         versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(versions[-1])
+        version = os.path.basename(versions[-1]).removeprefix(VERSION_PREFIX)
+        added = [path for path in self.batches(name) if os.path.basename(path).startswith(f"{BATCH_PREFIX}{version}=")]
+        return self.spark.read.parquet(versions[-1], *added)
 
     def has(self, name: str) -> bool:
         return bool(self.versions(name))
