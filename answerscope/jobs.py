@@ -182,6 +182,13 @@ def tracked_brands(spark: SparkSession, folder: str) -> DataFrame:
     return brand_ops.tracked_brands(land.brand_catalog, land.markets)
 
 
+def brands_without_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand list of each market from the exported score rows, as if its catalog were empty."""
+    land = _land(spark, folder)
+    export = staged(score_plans.score_cube(land, SNAPSHOT), "score-export")
+    return brand_ops.brands_without_catalog(export, land.markets)
+
+
 def daily_brand_metrics(spark: SparkSession, folder: str) -> DataFrame:
     land = _land(spark, folder)
     scanned = _scan(land, ["answer_id", "market", "date", "country", "topic", "platform", "mentions"], dedupe=False)

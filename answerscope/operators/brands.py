@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerscope.functions.joins import bounded_broadcast
-from answerscope.functions.text import fold, nonempty
+from answerscope.functions.text import fold, fold_key, nonempty, strip
 
 ACTIVE = "active"
 DISABLED = "disabled"
@@ -64,6 +64,34 @@ def tracked_brands(brand_catalog: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
+def brands_without_catalog(export: DataFrame, markets: DataFrame) -> DataFrame:
+    """The brand list of each market when its catalog comes back empty.
+
+    ``export`` holds the score rows exported before, shared by all markets. A
+    brand is listed when one of its rows is owned or has a sentiment; spelling
+    and ownership are those of its first such row by date, country, topic,
+    platform, asset and market. The market's own brand is always listed.
+
+    Rows shrink to a few per brand name before markets are set beside them.
+    """
+    order = F.struct("date", "country", "topic", "platform", "asset", "market")
+    rows = export.withColumn("_key", fold_key("asset")).where("_key <> ''")
+    firsts = rows.groupBy(
+        "_key", F.coalesce("is_owned", F.lit(False)).alias("_owned"), F.col("positive_sentiment").isNotNull().alias("_felt"),
+    ).agg(F.min(order).alias("_order"))
+    own = F.transform(F.concat(F.array("owned_asset"), F.coalesce("owned_aliases", F.array().cast("array<string>"))), fold_key)
+    every = markets.agg(F.collect_list(F.struct("market", own.alias("own")))).scalar()
+    listed = firsts.withColumn("_m", F.explode(every)).select(
+        F.col("_m.market").alias("market"), "_key", "_order", strip("_order.asset").alias("asset"),
+        (F.col("_owned") | F.coalesce(F.array_contains("_m.own", F.col("_key")), F.lit(False))).alias("is_owned"), "_felt",
+    ).where(F.col("is_owned") | F.col("_felt"))
+    first = F.min(F.struct("_order", "asset", "is_owned")).alias("_first")
+    found = listed.groupBy("market", "_key").agg(first).select("market", "_key", "_first.asset", "_first.is_owned")
+    added = markets.select("market", fold_key("owned_asset").alias("_key"), F.col("owned_asset").alias("asset"),
+                           F.lit(True).alias("is_owned")).join(found, ["market", "_key"], "left_anti")
+    return found.unionByName(added).drop("_key")
+
+
 def sentiment_share(value: str | Column) -> Column:
     """Positive sentiment as a 0-1 share: NULL or negative is NULL, above 1
     is a percentage and is divided by 100, otherwise unchanged."""

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerscope.functions.text import empty_to_null, strict_iso_day, strip
+from answerscope.functions.joins import bounded_broadcast
+from answerscope.functions.text import empty_to_null, fold_key, strict_iso_day, strip
+from answerscope.operators.brands import owned_names
+from answerscope.operators.geography import upgrade_geography, with_region
 from answerscope.settings import REPORTING_ZONE
 from answerscope.sources.tables import CITATION_TEXT_COLUMNS
 
 REQUIRED_TEXT = ("topic", "platform")
 # Values read as true in stored boolean cells; anything else is false.
 TRUE_WORDS = ("true", "1", "yes")
+# Columns of the stored score table in their order, with their types.
+SCORE_TYPES = {
+    "date": "date", "country": "string", "region": "string", "topic": "string", "platform": "string", "asset": "string",
+    "is_owned": "boolean", "visibility": "double", "share_of_voice": "double", "average_position": "double",
+    "positive_sentiment": "double",
+}
 
 
 def conform_stored_citations(stored: DataFrame) -> DataFrame:
@@ -31,7 +40,7 @@ def conform_stored_citations(stored: DataFrame) -> DataFrame:
     return stored.select(*cols)
 
 
-def conform_boolean(c: str):
+def conform_boolean(c: str | Column):
     """Stored text to boolean: true only for 'true', '1' or 'yes' in any case."""
     return F.coalesce(F.lower(strip(c)).isin(*TRUE_WORDS), F.lit(False))
 
@@ -64,8 +73,6 @@ def migrate_citation_history(old: DataFrame, region_map: DataFrame) -> DataFrame
     rows that still hold it there are repaired, the region is looked up, missing columns are added as NULL, and columns are
     put in stored order.
     """
-    from answerscope.operators.geography import upgrade_geography
-
     df = old
     if "country" not in df.columns:
         df = df.withColumnRenamed("region", "country") if "region" in df.columns else df
@@ -76,28 +83,21 @@ def migrate_citation_history(old: DataFrame, region_map: DataFrame) -> DataFrame
 
 
 def migrate_score_history(old: DataFrame, region_map: DataFrame, markets: DataFrame) -> DataFrame:
-    """Bring a stored score table of an older layout to the current one:
-    ``region`` renamed to ``country`` when needed, region filled from the
-    country (an unmapped country stops the job), ``is_owned`` backfilled from
-    every market's owned names, missing columns added, columns reordered."""
-    from answerscope.operators.brands import owned_names
-    from answerscope.operators.geography import with_region
-    from answerscope.functions.text import fold
-    from answerscope.functions.joins import bounded_broadcast
-
-    score_columns = [
-        "date", "country", "region", "topic", "platform", "asset", "is_owned",
-        "visibility", "share_of_voice", "average_position", "positive_sentiment",
-    ]
-    df = old
-    if "country" not in df.columns and "region" in df.columns:
-        df = df.withColumnRenamed("region", "country")
-    for c in score_columns:
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast("string"))
-    df = with_region(df.drop("region"), region_map)
-    names = bounded_broadcast(owned_names(markets).select(F.col("owned_key").alias("_k")).distinct()
-                              .withColumn("_named", F.lit(True)))
-    df = df.withColumn("_k", fold("asset")).join(names, "_k", "left")
-    owned = conform_boolean("is_owned") | F.coalesce(F.col("_named"), F.lit(False))
-    return df.withColumn("is_owned", owned).select(*score_columns)
+    """Bring a stored score table of an older layout to the current one.
+
+    Without a ``country`` column, ``region`` held the country and is renamed.
+    The region is then looked up ('' for a blank country; one that no region
+    lists stops the job). Brands named like any market's own are marked owned,
+    missing columns are added as NULL, and columns of no layout are kept in
+    front. A migrated table stays as it is.
+    """
+    df = old if "country" in old.columns else old.withColumnRenamed("region", "country")
+    for name, kind in SCORE_TYPES.items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast(kind))
+    df = with_region(df.drop("region"), region_map).fillna("", ["region"])
+    names = owned_names(markets).select(F.col("owned_key").alias("_key")).distinct().withColumn("_named", F.lit(True))
+    df = df.withColumn("_key", fold_key("asset")).join(bounded_broadcast(names), "_key", "left")
+    owned = conform_boolean(F.col("is_owned").cast("string")) | F.coalesce("_named", F.lit(False))
+    kept = [c for c in old.columns if c not in SCORE_TYPES]
+    return df.withColumn("is_owned", owned).select(*kept, *SCORE_TYPES)

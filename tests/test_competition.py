@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from answerscope.operators.brands import brands_without_catalog
 from answerscope.operators.competition import brand_head_to_head, source_gap_report, weekly_visibility_change
 
 SCAN = ("answer_id long, market string, date date, platform string, topic string, country string, prompt string, "
@@ -46,3 +47,14 @@ def test_a_week_without_answers_has_no_change(spark):
     answers = _answers(spark, [("t", ["Acme"], None), ("t", [], None)])
     row = weekly_visibility_change(answers, DAY).first()
     assert tuple(row)[3:] == ("acme", 0.5, None, None, None, False)
+
+
+def test_brands_of_a_market_without_catalog(spark):
+    # (market, date, asset, is_owned, positive_sentiment); the other grain columns are alike.
+    rows = [("m", 2, "ACME", False, 0.0), ("n", 1, " Acme ", False, 0.5), ("m", 1, "acme", False, None), ("m", 1, "Dull", False, None),
+            ("n", 3, "ours mini", False, None), ("n", 3, "Theirs", True, None), ("m", 1, " ", True, 1.0)]
+    export = spark.createDataFrame(
+        [(m, dt.date(2026, 12, d), "c", "t", "p", a, o, s) for m, d, a, o, s in rows],
+        "market string, date date, country string, topic string, platform string, asset string, is_owned boolean, positive_sentiment double")
+    found = {tuple(r) for r in brands_without_catalog(export, _markets(spark)).collect()}
+    assert found == {("m", "Acme", False), ("m", "ours mini", True), ("m", "Theirs", True), ("m", "Ours", True)}
