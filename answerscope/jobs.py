@@ -594,8 +594,16 @@ def star_schema_refresh(spark: SparkSession, folder: str) -> DataFrame:
                                             staging_path(spark, "star-schema"))
 
 
-def bulk_reload(spark: SparkSession, folder: str) -> DataFrame:
-    return export_plans.bulk_reload(_land(spark, folder), SNAPSHOT, staging_path(spark, "bulk-reload"))
+def sorted_table_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Score fact, prompts and slicer dimensions as dashboard files, and the place of every row."""
+    land = _land(spark, folder)
+    scores = staged(score_plans.score_cube(land, SNAPSHOT), "score-export")
+    citations = geo_ops.upgrade_geography(land.stored_citations, land.region_map)
+    dims = staged(dim_ops.slicer_dimensions(citations, scores), "dimensions")
+    tables = {export_plans.SCORES_TABLE: scores.drop("market"),
+              export_plans.PROMPTS_TABLE: dim_ops.prompt_snapshot(land.prompts, land.markets).drop("market")}
+    tables |= {f"dim_{d}": dims.where(F.col("dimension") == d).select(F.col("value").alias(d)) for d in dim_ops.DIMENSIONS}
+    return export_plans.sorted_table_exports(tables, SNAPSHOT, staging_path(spark, "sorted-exports"))
 
 
 def publish_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ from answerscope.plans.scores import materialize, score_cube
 from answerscope.session import staged
 from answerscope.settings import RunSettings
 from answerscope.sources.tables import CITATION_TEXT_COLUMNS, Landing
-from answerscope.sources.warehouse import Warehouse, read_csv, stamp_rows, write_csv
+from answerscope.sources.warehouse import Warehouse, path_exists, read_csv, stamp_rows, write_csv
 
 SCORES_TABLE = "fact_scores_summarized"
 CITATIONS_TABLE = "fact_raw_citations"
@@ -36,6 +37,13 @@ TABLE_COLUMNS: dict[str, list[str]] = {
     **{f"dim_{d}": [d, "load_date"] for d in DIMENSIONS},
 }
 
+# Columns that order each table's export.
+EXPORT_ORDER = {
+    SCORES_TABLE: ["date", "country", "topic", "platform", "asset"],
+    PROMPTS_TABLE: ["topic", "prompt"],
+    **{f"dim_{d}": [d] for d in DIMENSIONS},
+}
+
 _ID_BITS = 33
 
 
@@ -48,7 +56,12 @@ def export_order(text_cols: list[str]) -> list[Column]:
 
 
 def numbered_in_export_order(rows: DataFrame) -> DataFrame:
-    """Number rows 1..n in export order without a single-partition window.
+    """Citation rows numbered 1..n in export order."""
+    return numbered_in_order(rows, export_order(["country", "region", "topic", "platform"]))
+
+
+def numbered_in_order(rows: DataFrame, keys: list[Column]) -> DataFrame:
+    """Number rows 1..n in the order of ``keys`` without a single-partition window.
 
     Rows are range-partitioned and sorted on the export keys. Within a
     partition, ``monotonically_increasing_id`` is the partition index in its
@@ -58,7 +71,6 @@ def numbered_in_export_order(rows: DataFrame) -> DataFrame:
     evaluation; adaptive execution may partition two evaluations of a plan
     differently.
     """
-    keys = export_order(["country", "region", "topic", "platform"])
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ordered = ordered.withColumn("_id", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_id", _ID_BITS)).withColumn(
@@ -198,29 +210,50 @@ def conform_scores(rows: DataFrame) -> DataFrame:
     )
 
 
-def bulk_reload(land: Landing, settings: RunSettings, root: str) -> DataFrame:
-    """Export the facts as CSV, then reload every present CSV into the
-    warehouse as full replaces under one shared stamp: scores are typed and
-    collapsed over case variants, citations typed; the CSVs are rewritten
-    with the stamp. Returns the row count of each reloaded table."""
-    spark = land.spark
-    exports = os.path.join(root, "exports")
-    score_text = score_cube(land, settings).select(*[F.col(c).cast("string").alias(c) for c in SCORE_COLUMNS])
-    write_csv(score_text, os.path.join(exports, SCORES_TABLE), SCORE_COLUMNS)
-    write_csv(land.stored_citations, os.path.join(exports, CITATIONS_TABLE), CITATION_TEXT_COLUMNS + ["load_date"])
+def conform_export(name: str, cells: DataFrame) -> DataFrame:
+    """Typed rows of a table from the text cells of its exported file. Empty
+    cells are NULL, but prompt text and a prompt's topic are never NULL."""
+    if name == SCORES_TABLE:
+        return collapse_case_variants(conform_scores(cells), None).select(*SCORE_COLUMNS)
+    if name == CITATIONS_TABLE:
+        typed = conform_stored_citations(cells).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+        return typed.select(*CITATION_TEXT_COLUMNS)
+    if name == PROMPTS_TABLE:
+        cells = cells.fillna("", ["prompt", "topic"])
+    return cells.drop("load_date")
 
-    warehouse = Warehouse(spark, os.path.join(root, "warehouse"), TABLE_COLUMNS)
+
+def reload_exports(warehouse: Warehouse, exports: str, restamped: str, settings: RunSettings,
+                   names: Sequence[str]) -> dict[str, DataFrame]:
+    """Replace each named table by its exported file, all under one load stamp.
+
+    ``exports`` holds one CSV folder per table. A table without one stays as it
+    was, and so does a table whose load fails. The files are written anew under
+    ``restamped`` with the stamp. Returns the reloaded tables, read back.
+    """
     stamp = settings.stamp()
-    restamped = os.path.join(root, "restamped")
-    tables = {}
-    scores = collapse_case_variants(conform_scores(read_csv(spark, os.path.join(exports, SCORES_TABLE),
-                                                            SCORE_COLUMNS)), None)
-    tables[SCORES_TABLE] = publish_table(warehouse, SCORES_TABLE, scores.select(*SCORE_COLUMNS), stamp, restamped)
-    cites = read_csv(spark, os.path.join(exports, CITATIONS_TABLE), CITATION_TEXT_COLUMNS + ["load_date"])
-    typed = conform_stored_citations(cites).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-    tables[CITATIONS_TABLE] = publish_table(warehouse, CITATIONS_TABLE, typed.select(*CITATION_TEXT_COLUMNS),
-                                            stamp, restamped)
-    return _summary(spark, tables)
+    paths = {name: os.path.join(exports, name) for name in names}
+    return {
+        name: publish_table(warehouse, name, conform_export(name, read_csv(warehouse.spark, path, TABLE_COLUMNS[name])),
+                            stamp, restamped)
+        for name, path in paths.items() if path_exists(warehouse.spark, path)
+    }
+
+
+def sorted_table_exports(tables: dict[str, DataFrame], settings: RunSettings, root: str) -> DataFrame:
+    """Write tables as CSV files in the order of their leading columns.
+
+    ``tables`` maps a name of ``EXPORT_ORDER`` to its rows. NULL and empty text
+    are equal and come first; other text goes by code point. Returns the
+    place of every row: table_name, row_number and its ordering values.
+    """
+    places = []
+    for name, rows in tables.items():
+        values = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in EXPORT_ORDER[name]])
+        numbered = numbered_in_order(stamp_rows(rows, settings.stamp()).withColumn("sort_values", values), [F.col("sort_values")])
+        write_sorted_export(numbered.drop("sort_values"), os.path.join(root, name))
+        places.append(numbered.select(F.lit(name).alias("table_name"), "row_number", "sort_values"))
+    return reduce(DataFrame.unionByName, places)
 
 
 def publish_tables(land: Landing, settings: RunSettings, root: str) -> DataFrame:

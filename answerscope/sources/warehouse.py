@@ -54,7 +54,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -97,7 +97,7 @@ class Warehouse:
         for child in _children(self.spark, base):
             if child.startswith(VERSION_PREFIX):
                 full = os.path.join(base, child)
-                if _exists(self.spark, os.path.join(full, COMMIT_MARKER)):
+                if path_exists(self.spark, os.path.join(full, COMMIT_MARKER)):
                     out.append(full)
         return out
 
@@ -113,7 +113,7 @@ class Warehouse:
         """Folders of the committed batches appended to any version."""
         base = self.table_dir(name)
         found = [os.path.join(base, c) for c in _children(self.spark, base) if c.startswith(BATCH_PREFIX)]
-        return [path for path in found if _exists(self.spark, os.path.join(path, COMMIT_MARKER))]
+        return [path for path in found if path_exists(self.spark, os.path.join(path, COMMIT_MARKER))]
 
     def append(self, name: str, rows: DataFrame, batch: str) -> None:
         """Add ``rows`` to the newest version without rewriting it. A batch

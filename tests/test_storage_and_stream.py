@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from answerscope.plans import citations as cp
+from answerscope.plans import exports
 from answerscope.settings import RunSettings
 from answerscope.sources import warehouse as wh
 from answerscope.sources.tables import ANSWERS, Landing
@@ -90,3 +91,27 @@ def test_backfill_stream_survives_restarts(spark, tiny_folder):
     assert again == run
     assert backfill.backfill_folders(spark, starts, end, fresh=True, base=base) != run
     assert backfill.backfill_folders(spark, starts, end - dt.timedelta(days=1), fresh=False, base=base) != run
+
+
+def test_tables_reload_from_their_exports(spark):
+    # Cell values made up to exercise padding, quotes and line breaks.
+    prompts = [(' say "hi"\nnow ', None, "a|b", None, "p", None), (None, "t", None, None, None, None)]
+    root = fresh_dir("reload-")
+    cells = spark.createDataFrame(prompts, ", ".join(f"{c} string" for c in exports.TABLE_COLUMNS["dim_prompt"]))
+    wh.write_csv(cells, os.path.join(root, "exports", "dim_prompt"), cells.columns)
+    store = wh.Warehouse(spark, os.path.join(root, "store"), exports.TABLE_COLUMNS)
+    settings = RunSettings(load_ts=dt.datetime(2027, 1, 2, 7))
+    done = exports.reload_exports(store, os.path.join(root, "exports"), os.path.join(root, "new"), settings, ["dim_prompt", "dim_topic"])
+    assert list(done) == ["dim_prompt"] and not store.has("dim_topic")
+    assert {tuple(r) for r in store.read("dim_prompt").collect()} == {
+        (' say "hi"\nnow ', "", "a|b", None, "p", settings.load_ts), ("", "t", None, None, None, settings.load_ts)}
+
+
+def test_exports_are_ordered_with_blanks_first(spark):
+    rows = spark.createDataFrame([("b", "x"), (None, "z"), ("", "y"), ("B", "x"), (" a", "x")], "topic string, prompt string")
+    settings = RunSettings(load_ts=dt.datetime(2027, 1, 2, 7))
+    root = fresh_dir("sorted-")
+    places = exports.sorted_table_exports({"dim_prompt": rows}, settings, root).orderBy("row_number").collect()
+    expected = [["", "y"], ["", "z"], [" a", "x"], ["B", "x"], ["b", "x"]]
+    assert [(r["row_number"], r["sort_values"]) for r in places] == list(enumerate(expected, 1))
+    assert wh.read_csv(spark, os.path.join(root, "dim_prompt"), ["topic", "prompt", "load_date"]).count() == 5
