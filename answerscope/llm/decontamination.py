@@ -1,9 +1,9 @@
 """Benchmark items found in training documents, also when paraphrased or edited.
 
-Word trigrams of the items seed the search. Only each item's rarest trigrams in
-the corpus serve as seeds, but always one more than edits of a fifth of its words
-can destroy, so every copy within that allowance is seen. Around each seed the item
-is aligned to the document by Smith-Waterman on words, and the score decides.
+Word trigrams of the items seed the search, all of them: an edited copy may keep
+only its most common ones. Where the document around a seed holds enough of the
+item's words, the item is aligned to it by Smith-Waterman on words, and the score
+decides.
 """
 
 from __future__ import annotations
@@ -13,15 +13,12 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Share of an item's words that a copy must still hold, as an alignment score.
 MIN_SCORE = 0.5
 SEED_WORDS = 3
-# A copy with up to this share of its words edited is sure to share a seed with its item.
-SURE_EDITS = 0.2
 # Alignment: a matching word counts 1, a replaced, missing or added one costs this.
 EDIT_COST = 0.25
 # Items searched in one pass over the documents; more items take more passes.
@@ -72,9 +69,6 @@ class Items:
         self.codes = np.concatenate(codes) if codes else np.zeros(0, np.int64)
         self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         self.place = np.concatenate([np.arange(len(c)) for c in codes]) if codes else self.codes
-        self._sort()
-
-    def _sort(self) -> None:
         order = np.argsort(self.codes, kind="stable")
         self.codes, self.item, self.place = self.codes[order], self.item[order], self.place[order]
 
@@ -88,18 +82,6 @@ class Items:
         words = words_of(text)
         return np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
 
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Drop the trigrams of each item that are most frequent in the corpus."""
-        frequency = np.array([counts.get(int(c), 0) for c in self.codes], np.int64)
-        order = np.lexsort((self.place, frequency, self.item))
-        item = self.item[order]
-        rank = np.arange(len(item)) - np.searchsorted(item, item)
-        lengths = np.array([len(w) for w in self.words], np.int64)
-        edits = np.floor(SURE_EDITS * lengths).astype(np.int64)
-        kept = order[rank <= SEED_WORDS * edits[item]] if len(item) else order
-        self.codes, self.item, self.place = self.codes[kept], self.item[kept], self.place[kept]
-        self._sort()
-
     def windows(self, words: np.ndarray) -> list[tuple[int, int, int]]:
         """Item, first and end word of the stretches of a document that may hold it."""
         codes = self.trigrams(words)
@@ -125,6 +107,7 @@ class Items:
         out: list[dict[int, float]] = [{} for _ in texts]
         tasks: list[tuple[int, int, np.ndarray]] = []
         cells = 0
+        present = np.zeros(len(self.number) + 1, bool)  # by word number; the last is for unknown words
 
         def flush() -> None:
             tasks.sort(key=lambda t: (len(self.words[t[1]]), len(t[2])))
@@ -143,8 +126,13 @@ class Items:
         for owner, text in enumerate(texts):
             words = self.read(text)
             for item, first, end in self.windows(words):
-                tasks.append((owner, item, words[first:end]))
-                cells += (end - first) * len(self.words[item])
+                # No alignment scores more than the item's words that occur in the stretch.
+                present[words[first:end]] = True
+                shared = np.count_nonzero(present[self.words[item]])
+                present[words[first:end]] = False
+                if shared >= MIN_SCORE * len(self.words[item]):
+                    tasks.append((owner, item, words[first:end]))
+                    cells += (end - first) * len(self.words[item])
             if cells > CELLS:
                 flush()
                 cells = 0
@@ -152,27 +140,7 @@ class Items:
         return out
 
 
-def _count_seeds(texts: DataFrame, items: Items) -> dict[int, int]:
-    """Occurrences in all documents of the items' trigrams."""
-    known = np.unique(items.codes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known) + 1, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                codes = items.trigrams(items.read(text.as_py()))
-                codes = codes[codes >= 0]
-                at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-                total += np.bincount(at[known[at] == codes], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(known[seen]), pa.array(total[seen])], ["code", "n"])
-
-    found = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n"))
-    return dict(found.collect()) if len(known) else {}
-
-
-def _passes(docs: DataFrame, items: DataFrame, item_id: str, item_text: str,
-            text_col: str) -> Iterator[tuple[Items, list]]:
+def _passes(items: DataFrame, item_id: str, item_text: str) -> Iterator[tuple[Items, list]]:
     """Searchers for blocks of the items, each with the ids of its items."""
     block: list = []
     rows = items.select(item_id, item_text).where(F.col(item_text).isNotNull()).toLocalIterator()
@@ -181,9 +149,7 @@ def _passes(docs: DataFrame, items: DataFrame, item_id: str, item_text: str,
         if row is not None:
             block.append(row)
         if block and (row is None or len(block) == ITEMS_PER_PASS):
-            searcher = Items([r[1] for r in block])
-            searcher.keep_rarest(_count_seeds(docs.select(text_col), searcher))
-            yield searcher, [r[0] for r in block]
+            yield Items([r[1] for r in block]), [r[0] for r in block]
             block = []
         if row is None:
             return
@@ -210,7 +176,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     spark = docs.sparkSession
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), items.schema[item_id].dataType
     found = spark.createDataFrame([], f"`{id_col}` {id_type}, `{item_id}` {item_type.simpleString()}, score double")
-    for searcher, ids in _passes(docs, items, item_id, item_text, text_col):
+    for searcher, ids in _passes(items, item_id, item_text):
         hits = docs.select(F.col(id_col), F.explode(_found(F.col(text_col), searcher)).alias("hit"))
         names = F.array(*[F.lit(i).cast(item_type) for i in ids])
         found = found.union(hits.select(F.col(id_col), names[F.col("hit.item")].alias(item_id), "hit.score"))
@@ -221,7 +187,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_i
                item_text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     clean = docs
-    for searcher, _ in _passes(docs, items, item_id, item_text, text_col):
+    for searcher, _ in _passes(items, item_id, item_text):
         clean = clean.where(F.size(_found(F.col(text_col), searcher)) == 0)
     return clean
 

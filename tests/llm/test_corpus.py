@@ -142,6 +142,22 @@ def test_edited_copies_of_items_are_found(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("length, step", [(40, 4), (30, 4), (30, 0)])
+def test_copies_with_a_quarter_to_a_third_of_the_words_changed_are_found(spark, length, step):
+    """Every fourth word is changed, or (step 0) a third of the words in random places."""
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(4000)]
+    items = [(i, " ".join(rng.sample(words, length))) for i in range(20)]
+    rows = []
+    for i, text in items:  # made-up texts around each edited copy
+        copy = text.split()
+        for at in range(3, length, step) if step else rng.sample(range(length), length // 3):
+            copy[at] = "changed"
+        rows.append((i, " ".join(rng.sample(words, 50) + copy + rng.sample(words, 50)), None, None))
+    found = decontamination.find_leaks(spark.createDataFrame(rows, TEXT), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_neighbours_with_all_parts_equal_a_full_search(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(600, 8)).round(1)
