@@ -18,6 +18,8 @@ from answerscope.llm.numbering import numbered
 
 # Bytes that a stored row takes beside its text.
 ROW_OVERHEAD = 8
+# Places of a given order that are numbered together.
+RANGE = 4096
 
 
 @dataclass(frozen=True)
@@ -84,12 +86,14 @@ def shard_of(key: Column, tree: Node) -> Column:
     return F.array(*[F.lit(-1 if node.shard is None else node.shard) for node, _ in nodes])[at]
 
 
-def assign_shards(docs: DataFrame, tree: Node, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def assign_shards(docs: DataFrame, tree: Node, id_col: str = "doc_id", text_col: str = "text",
+                  position_col: str | None = None) -> DataFrame:
     """Add ``size``, ``text_crc32``, ``law``, ``shard``, ``slot`` and ``grown_shard`` to every row.
 
     The id and the tree alone decide the shard (law ``key``); ``grown_shard``
     is the shard with one more shard in the tree. ``slot`` numbers the rows of
-    a shard from 0 without gaps. A null text counts as empty; rows without an
+    a shard from 0 without gaps, in the order of the whole numbers in
+    ``position_col`` if it is given and else by a hash. A null text counts as empty; rows without an
     id are placed by their text. Repeated rows share a shard and take slots of
     their own. Input columns with the names of results are replaced.
     """
@@ -107,7 +111,10 @@ def assign_shards(docs: DataFrame, tree: Node, id_col: str = "doc_id", text_col:
         })
         .drop("__key", "__text")
     )
-    return numbered(placed, "shard", ["__hash", "text_crc32", "size"], "slot").drop("__hash")
+    if position_col is None:
+        return numbered(placed, "shard", ["__hash", "text_crc32", "size"], "slot").drop("__hash")
+    near = F.floor(F.col(position_col) / RANGE)
+    return numbered(placed.drop("__hash"), "shard", [position_col], "slot", block=F.coalesce(near, F.lit(-1)))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,13 +35,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in an order that follows the sources' target weights."""
-    return mix_sources(docs).orderBy("position").select(*docs.columns)
+    """All documents with their ``position`` in an order that follows the sources' target weights."""
+    return mix_sources(docs).select(*(c for c in docs.columns if c != "position"), "position")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with their shard and their place in it."""
-    return assign_shards(docs, even_tree())
+    """All documents with their shard and their place in it; each shard keeps the order of the mix."""
+    return assign_shards(docs, even_tree(), position_col="position").drop("position")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from answerscope.llm import decontamination, hamming, mixing, neighbours, repeats, sharding, simhash
 from answerscope.llm.components import connected_components
 
@@ -224,3 +225,19 @@ def test_shards_follow_weights(spark):
     ids = spark.range(8000).select(sharding.shard_of(sharding.F.col("id"), heavy).alias("shard"))
     counts = dict(ids.groupBy("shard").count().collect())
     assert set(counts) == {0, 1} and abs(counts[0] / 8000 - 0.75) < 0.03
+
+
+def test_the_first_slots_of_a_shard_follow_the_mix(spark):
+    rows = [(i, f"text {i}", "small" if i % 17 == 0 else "large", None) for i in range(17_000)]
+    docs = spark.createDataFrame(rows, TEXT)
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    place = {r["doc_id"]: r["position"] for r in mixed.collect()}
+    shards = {}
+    for r in corpus_pipeline.shard(spark, mixed, "").collect():
+        shards.setdefault(r["shard"], []).append((r["slot"], place[r["doc_id"]], r["source"]))
+    for found in map(sorted, shards.values()):
+        assert [s for s, *_ in found] == list(range(len(found)))
+        assert [p for _, p, _ in found] == sorted(p for _, p, _ in found)
+    # 1,000 and 16,000 rows have weights of 1 to 4: a fifth of the first slots, not a seventeenth.
+    head = [source for found in shards.values() for _, _, source in sorted(found)[:100]]
+    assert 0.17 < head.count("small") / len(head) < 0.23
