@@ -5,6 +5,10 @@ a source is released at floor(jT/w) and due at ceil((j+1)T/w); serving released
 blocks by earliest deadline keeps every source within one block of its target at
 all times. Shares are whole numbers, so the schedule repeats after T blocks: one
 period is worked out once and every row finds its own place by arithmetic.
+
+Among very many sources each has a small share. Their blocks are then sorted by
+deadline, with each source's deadlines shifted by a fraction of a block of its own
+so that equal sources take turns.
 """
 
 from __future__ import annotations
@@ -19,8 +23,11 @@ from answerscope.llm.numbering import numbered
 
 BLOCK_ROWS = 16
 PERIOD = 1000
-# Sources mixed under their own name, largest first; the rest share one target weight.
-NAMED_SOURCES = 64
+# Up to so many sources get whole shares of a period; more are sorted by deadline.
+PERIOD_SOURCES = 64
+# Blocks of a source that one row stands for until they are dealt out, and ranges of deadlines sorted apart.
+CHUNK = 1024
+RANGES = 256
 
 _SCHEDULE = T.StructType([
     T.StructField("__source", T.IntegerType()),
@@ -86,14 +93,38 @@ def schedule(blocks: dict[int, int], shares: dict[int, int]) -> list[tuple]:
     return runs
 
 
+def _by_deadline(docs: DataFrame, id_col: str, source_col: str, block_rows: int) -> DataFrame:
+    """``mix_sources`` for any number of sources, each with the square root of its size as weight."""
+    source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
+    phase = F.pmod(F.xxhash64("__source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    blocks = (
+        docs.groupBy(source.alias("__source")).agg(F.count(F.lit(1)).alias("__n"))
+        .withColumn("__last", F.expr(f"(__n - 1) div {block_rows}"))
+        .withColumn("__chunk", F.explode(F.expr(f"sequence(0L, __last div {CHUNK})")))
+        .repartition("__source", "__chunk")
+        .withColumn("block", F.explode(F.expr(f"sequence(__chunk * {CHUNK}, least(__last, __chunk * {CHUNK} + {CHUNK - 1}))")))
+        .select("__source", "block", ((F.col("block") + phase) / F.sqrt("__n")).alias("__due"), F.lit(0).alias("__all"))
+    )
+    steps = [i / RANGES for i in range(1, RANGES)]
+    bounds = blocks.agg(F.percentile_approx("__due", steps)).first()[0] or []
+    reached = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("__due")))
+    slots = numbered(blocks, "__all", ["__due", "__source", "block"], "slot", block=reached).drop("__all", "__due")
+    rows = numbered(docs.drop("block", "slot").withColumn("__source", source), "__source", [id_col], "__row")
+    return (
+        rows.withColumn("block", F.expr(f"__row div {block_rows}")).join(slots, ["__source", "block"])
+        .withColumn("position", F.col("slot") * block_rows + F.col("__row") % block_rows)
+        .drop("__source", "__row")
+    )
+
+
 def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None, id_col: str = "doc_id",
                 source_col: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``block``, ``slot`` and ``position`` to every row; ordered by position, sources follow their weights.
 
     ``weights`` gives blocks per period by source. Without it they follow the
-    square root of the source sizes, which lifts small sources. Sources
-    without a weight of their own, and rows without a source, are mixed as one
-    source of weight 1 (given weights) or of their tempered size. All rows
+    square root of the source sizes, which lifts small sources, and rows
+    without a source count as one more source. Given weights leave the sources
+    that they do not name to be mixed as one source of weight 1. All rows
     stay: once a source is used up, the others keep their proportions. An
     empty table gives an empty result. Input columns with the names of results
     are replaced.
@@ -104,7 +135,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None, id_col:
     if weights is not None:
         listed = listed.where(F.col("name").isin(list(weights)))
     named = {r["name"]: r["n"] for r in listed.orderBy(F.desc("n"), "name").limit(
-        NAMED_SOURCES if weights is None else len(weights)).collect()}
+        PERIOD_SOURCES + 1 if weights is None else len(weights)).collect()}
+    if weights is None and len(named) > PERIOD_SOURCES:
+        return _by_deadline(docs, id_col, source_col, block_rows)
     names = list(named)
     rest = sizes.where(F.col("name").isNull() | ~F.col("name").isin(names)).agg(F.sum("n")).first()[0] or 0
     counts = [*named.values(), rest]

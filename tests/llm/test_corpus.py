@@ -205,6 +205,22 @@ def test_the_mix_holds_every_row_once(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_each_of_many_sources_follows_its_own_weight(spark):
+    sizes = {f"s{i}": 40 + 3 * i for i in range(150)} | {"large": 6000, None: 100}
+    rows = [(i, "t", s, "old") for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, TEXT), block_rows=4).orderBy("position").collect()
+    assert len(mixed) == len({r["position"] for r in mixed}) == len(rows)
+    order = list(dict.fromkeys((r["slot"], r["source"]) for r in mixed))
+    assert [slot for slot, _ in order] == list(range(len(order)))
+    weights = {s: n ** 0.5 for s, n in sizes.items()}
+    total = sum(weights.values())
+    served = dict.fromkeys(sizes, 0)
+    # Until the smallest source is used up, after 10 blocks.
+    for slots, (_, source) in enumerate(order[:int(9 * total / weights["s0"])], 1):
+        served[source] += 1
+        assert all(abs(served[s] - slots * w / total) < 2 for s, w in weights.items())
+
+
 def test_shards_are_even_gapless_and_grow_into_the_new_one(spark):
     rows = [(i, "é" * (i % 7), None, "old") for i in range(6000)] + [(None, None, None, None), (None, "x", None, None), (5, "", None, None)]
     docs = spark.createDataFrame(rows, TEXT)
