@@ -1,6 +1,6 @@
 """Credentials in texts: random-looking words, sifted by a random forest.
 
-Every word with a long run of key characters is a candidate. The forest removes
+Every long run of key characters in a word is a candidate. The forest removes
 false finds such as numbers, file names or checksums. It looks at the candidate's
 length and character transitions, at how much of it dictionary words cover, and at
 the neighbouring words and the text's path. All steps run as Spark expressions.
@@ -28,11 +28,11 @@ FEATURES = ["length", "digits", "capitals", "transitions", "distinct", "covered"
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per candidate: ``id_col``, ``word`` (its place from 0), ``found``, ``before`` and ``path``."""
-    hit = F.filter(
-        F.transform("words", lambda w, i: F.struct(i.alias("word"), F.regexp_extract(w, CANDIDATE, 0).alias("found"),
-                                                   w.alias("whole"))),
-        lambda w: w["found"] != "")
-    # The two words before a candidate, and what stands before it in its own word.
+    # Each find of a word comes with the text since the one before it.
+    hit = F.flatten(F.transform("words", lambda w, i: F.transform(
+        F.regexp_extract_all(w, F.lit(rf"(?s)\G.*?{CANDIDATE}"), F.lit(0)),
+        lambda part: F.struct(i.alias("word"), F.regexp_extract(part, CANDIDATE, 0).alias("found"), part.alias("whole")))))
+    # The two words before a candidate, and what stands before it in its own word since the last find.
     near = F.transform(hit, lambda h: F.struct(
         h["word"].alias("word"), h["found"].alias("found"),
         F.lower(F.concat_ws(" ", F.slice("words", F.greatest(h["word"] - 1, F.lit(1)), F.least(h["word"], F.lit(2))),
