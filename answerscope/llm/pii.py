@@ -31,7 +31,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT = re.compile("[0-9]")
-_NUMBER = re.compile(r"(?<![A-Za-z0-9.+(-])[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)*+(?![A-Za-z0-9])")
+_GROUP = re.compile("[0-9]++")
+_GAP = re.compile("[ ().-]{1,2}")
+_COUNTRY = re.compile(r"\+[0-9]+[ .-]*")
+_LETTERS = frozenset(_LOCAL[:52])
+# Cards have the most digits of all kinds.
+MOST_DIGITS = 19
 _MAILBOX = re.compile(
     r"(?<!\S)[A-Za-z0-9._%+-]{1,64}+(?: ?[(\[]at[)\]] ?| at | ?@ ?)"
     r"[A-Za-z0-9-]{1,63}+(?:(?: ?[(\[]dot[)\]] ?| dot |\.)[A-Za-z0-9-]{1,63}+)+")
@@ -76,10 +81,28 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
+def _numbers(text: str) -> list[tuple[int, int]]:
+    """Every row of neighbouring number groups that is long enough for a number and not too long."""
+    found: list[tuple[int, int]] = []
+    rows: list[tuple[int, int]] = []  # start and digits of the rows that reach the last group
+    last = 0
+    for m in _GROUP.finditer(text):
+        start, end = m.span()
+        size = end - start
+        rows = [(a, n + size) for a, n in rows if n + size <= MOST_DIGITS] if _GAP.fullmatch(text, last, start) else []
+        before = text[start - 1] if start else " "
+        if before not in _LETTERS and size <= MOST_DIGITS:
+            rows.append((start - (before in "+("), size))
+        if text[end:end + 1] not in _LETTERS:
+            found += [(a, end) for a, _ in rows if end - a >= 7]
+        last = end
+    return found
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
     """Spans that the wide patterns propose; they may overlap."""
-    found = [m.span() for m in _NUMBER.finditer(text) if m.end() - m.start() >= 7] if _DIGIT.search(text) else []
-    if "@" in text or "at" in text and re.search(r"dot\b", text):
+    found = _numbers(text)
+    if "@" in text or "at" in text:
         found += [m.span() for m in _MAILBOX.finditer(text)]
     return found
 
@@ -100,9 +123,12 @@ def features(text: str, start: int, end: int) -> list[float]:
 def _variants(kind: str, span: str) -> list[str]:
     """The same data as people also write it."""
     if kind == "email":
-        return [span.replace("@", " at ").replace(".", " dot "), span.replace("@", " [at] ").replace(".", " [dot] ")]
+        return [span.replace("@", " at ").replace(".", " dot "), span.replace("@", " [at] ").replace(".", " [dot] "),
+                span.replace("@", " [at] ")]
     if kind == "phone":
-        return [span[1:], re.sub("[ ().-]+", ".", span[1:]), re.sub("[ ().-]+", "-", span[1:])]
+        national = _COUNTRY.sub("", span)
+        numbers = [span[1:], national] if len(_digits(national)) >= 7 else [span[1:]]
+        return [v for n in numbers for v in (n, re.sub("[ ().-]+", ".", n.strip("(")), re.sub("[ ().-]+", "-", n.strip("(")))]
     if kind == "card":
         return [".".join(re.findall(".{1,4}", _digits(span)))]
     return [span]
@@ -122,7 +148,8 @@ class Finder:
             x = np.array([features(text, *c) for c in proposed], float)
             judged = [(score, *c, kind) for kind, (model, least) in self.models.items()
                       for score, c in zip((model.logits(x) - least).tolist(), proposed) if score >= 0]
-            for _, a, b, kind in sorted(judged, key=lambda j: (-j[0], *j[1:])):
+            # Of overlapping candidates the best counts, of equally good ones the longest.
+            for _, a, b, kind in sorted(judged, key=lambda j: (-j[0], j[1] - j[2], *j[1:])):
                 if not any(a < d and c < b for c, d, _ in kept):
                     kept.append((a, b, kind))
         return sorted(kept, key=lambda s: (s[0], KINDS.index(s[2])))
@@ -133,11 +160,20 @@ def _examples(text: str) -> list[list[float]]:
     known = base_spans(text)
     rows = []
     for c in candidates(text):
-        kind = next((k for a, b, k in known if a < c[1] and c[0] < b), None)
-        rows.append([KINDS.index(kind) if kind else -1, *features(text, *c)])
+        a, b, kind = next((k for k in known if k[0] < c[1] and c[0] < k[1]), (*c, None))
+        if kind == "phone" and c == (a + len(_COUNTRY.match(text, a)[0]), b):
+            continue  # a whole number without its country code; the variants have it
+        exact = kind == "email" or c == (a, b)
+        rows.append([KINDS.index(kind) if kind and exact else -1, *features(text, *c)])
     for a, b, kind in known:
+        start = min(a, 30)
         for variant in _variants(kind, text[a:b]):
-            rows.append([KINDS.index(kind), *features(text[max(0, a - 30):a] + variant, min(a, 30), min(a, 30) + len(variant))])
+            end = start + len(variant)
+            # Another number follows: what takes in both, or only a part of the first, is no example.
+            near = text[a - start:a] + variant + " 2024"
+            rows.append([KINDS.index(kind), *features(near, start, end)])
+            if kind in ("phone", "card"):
+                rows += [[-1, *features(near, *c)] for c in _numbers(near) if c[0] < end < c[1] or start <= c[0] and c[1] < end]
     return rows
 
 
@@ -145,8 +181,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           training_texts: int = TRAINING_TEXTS) -> Finder:
     """Learn from about ``training_texts`` texts, picked by a hash of the id.
 
-    Candidates that overlap data in an exact format, and the same data written
-    in other ways, are examples of its kind; all other candidates are not. Half
+    Candidates that are data in an exact format, and the same data written in
+    other ways, are examples of its kind; all others, also parts of it, are not. Half
     of the texts set the thresholds. Kinds without enough examples are left out.
     """
     @F.pandas_udf("array<array<double>>")
