@@ -101,10 +101,17 @@ class ShiftAnd:
         return found
 
 
-def _first_match(text: Column, globs: list[str]) -> Column:
+def _first_match(text: Column, rules: list[str], spam: list[str]) -> Column:
+    """Index of the first rule or else spam glob that matches; to spam globs an empty path is a slash."""
     @F.pandas_udf("int")
     def match(texts: pd.Series) -> pd.Series:
-        return pd.Series(ShiftAnd(globs).first_match([t.encode("utf-8") for t in texts]), dtype="int32")
+        encoded = [t.encode("utf-8") for t in texts]
+        found = ShiftAnd([*rules, *spam]).first_match(encoded)
+        bare = [i for i, t in enumerate(encoded) if found[i] < 0 and len(t) > 1 and b"/" not in t]
+        if bare:
+            again = ShiftAnd(spam).first_match([encoded[i] + b"/" for i in bare])
+            found[bare] = np.where(again >= 0, again + len(rules), -1)
+        return pd.Series(found, dtype="int32")
 
     return match(text)
 
@@ -131,7 +138,7 @@ def judge_urls(pages: DataFrame, rules: tuple[HostRule, ...] = HOST_RULES, spam:
         pages.withColumn("__rest", F.coalesce(rest, F.lit("")))
         .withColumns({"host": F.translate(host, capitals, capitals.lower()), "path": path})
         # The dot before the host lets "*.name" match the name itself.
-        .withColumn("__match", _first_match(F.concat(F.lit("."), "host", "path"), [*(r.glob for r in ranked), *spam]))
+        .withColumn("__match", _first_match(F.concat(F.lit("."), "host", "path"), [r.glob for r in ranked], list(spam)))
         .withColumns({
             "rule": F.when(fits, names[F.col("__match")]),
             "verdict": F.when(fits, verdicts[F.col("__match")])
