@@ -24,6 +24,8 @@ SAMPLE = 6_000
 RECALL = 0.96
 # Most vectors, and most queries, that one task compares.
 BLOCK = 50_000
+# Pairs of vectors that are scored at once.
+PAIRS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -160,16 +162,21 @@ def _compare(nearest: int):
             return pd.DataFrame({c: [] for c in columns})
         vectors = vectors.sort_values("id")
         ids, v, q = vectors["id"].to_numpy(), _matrix(vectors["v"]), _matrix(queries["v"])
-        # Products of a whole block may round equal vectors apart, so some more are kept and scored alike.
-        keep = min(len(v), 2 * nearest + 20)
+        # Products of a whole block may round equal scores apart, so all within that error of the cut are scored alike.
+        error = 4 * v.shape[1] * np.finfo(float).eps * np.linalg.norm(v, axis=1).max()
+        keep = min(len(v), nearest)
         found = []
         for at in range(0, len(q), 256):
             part = q[at:at + 256]
-            near = np.sort(np.argpartition(-(part @ v.T), keep - 1, axis=1)[:, :keep], axis=1)
-            score = (part[:, None, :] * v[near]).sum(axis=2)
-            best = np.argsort(-score, axis=1, kind="stable")[:, :nearest]
-            found.append((np.repeat(queries["id"].to_numpy()[at:at + 256], best.shape[1]),
-                          ids[np.take_along_axis(near, best, 1)].ravel(), np.take_along_axis(score, best, 1).ravel()))
+            product = part @ v.T
+            cut = np.partition(product, len(v) - keep, axis=1)[:, len(v) - keep] - error * np.linalg.norm(part, axis=1)
+            row, near = np.nonzero(product >= cut[:, None])
+            score = np.concatenate([(part[row[i:i + PAIRS]] * v[near[i:i + PAIRS]]).sum(axis=1)
+                                    for i in range(0, len(row), PAIRS)])
+            order = np.lexsort((near, -score, row))
+            row = row[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < nearest
+            found.append((queries["id"].to_numpy()[at:at + 256][row[best]], ids[near[order][best]], score[order][best]))
         return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
 
     return compare

@@ -177,6 +177,16 @@ def test_neighbours_with_all_parts_equal_a_full_search(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_ties_among_many_binary_vectors_go_to_the_smallest_ids(spark):
+    vectors = np.random.default_rng(4).integers(0, 2, (3000, 14)).astype(float)
+    vectors[:, 0] = 1
+    vectors[0] = [1] * 4 + [0] * 10  # hundreds of vectors tie for its nearest
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0"), recall=1.01).orderBy("rank").collect()
+    order = np.argsort(-(vectors @ vectors[0]), kind="stable").tolist()
+    assert [r["vec_id"] for r in found] == [i for i in order if i][:20]
+
+
 def test_balanced_parts_keep_clusters_together():
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 16)) * 5
