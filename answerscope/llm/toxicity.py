@@ -4,7 +4,10 @@ Words are compared by the subsequences of three characters they share, gaps
 included, so "idiot", "idi-ot" and inflected or unknown insults of the same stem
 are alike. A labelled text is a bag of words that is toxic if any of its words
 is. The machine is trained on words in the Nyström space of some landmark words;
-a text's score is that of its worst word, calibrated on the labelled texts.
+a text's score is that of its worst word, calibrated on the labelled texts. Letters
+spelled out one by one are read as a word too. Insults made of ordinary words are
+learned from the toxic texts that no single word gives away: as words that follow
+each other closely, gaps included, in such texts only.
 
 A kernel value against fixed landmarks is a sum over subsequences, so the trained
 machine is one table of subsequence weights, and scoring is a single pass over
@@ -14,7 +17,10 @@ the characters.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -33,6 +39,10 @@ TRAINING_WORDS = 3_000
 PIECE = 1 << 20
 # Stands for the space before and after a word.
 EDGE = " "
+# The words of a phrase stand within so many words.
+WINDOW = 4
+_SPELLED = re.compile(r"(?<!\w)[^\W\d_](?:\s+[^\W\d_](?!\w)){2,}+")
+_WORDS = re.compile(r"[^\s!-/:-@\[-`{-~]+")
 _GAPS = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
 
 
@@ -54,15 +64,27 @@ def length_scale(lengths: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(np.maximum(square, DECAY ** 6))
 
 
+def phrases_of(text: str, starts: frozenset[str] | None = None) -> Iterator[str]:
+    """Two or three words of each window, in order; with ``starts``, only those that begin with one of them."""
+    words = _WORDS.findall(text)
+    for i, word in enumerate(words):
+        if starts is None or word in starts:
+            after = words[i + 1:i + WINDOW]
+            for n in (1, 2):
+                for rest in combinations(after, n):
+                    yield " ".join((word, *rest))
+
+
 @dataclass(frozen=True)
 class Scorer:
-    """Word scores from a table of subsequence weights."""
+    """Word scores from a table of subsequence weights; a toxic phrase counts as a toxic word."""
 
     alphabet: str
     weights: np.ndarray  # flat, by the codes of three characters
     bias: float
     slope: float = 1.0
     offset: float = 0.0
+    phrases: frozenset[str] = frozenset()
 
     def _codes(self, text: str) -> np.ndarray:
         table = np.ones(1 << 16, np.int32)
@@ -91,8 +113,9 @@ class Scorer:
         return np.maximum.reduceat(words, np.searchsorted(edges, text_starts))
 
     def margins(self, texts) -> np.ndarray:
-        """``worst_words`` of any texts, nulls as empty, in steps of bounded size."""
+        """``worst_words`` of any texts, nulls as empty, in steps of bounded size; at least 1 with a toxic phrase."""
         out = np.full(len(texts), -np.inf)
+        starts = frozenset(p.split(" ", 1)[0] for p in self.phrases)
         batch: list[str] = []
         owners: list[int] = []
         size = 0
@@ -105,6 +128,9 @@ class Scorer:
 
         for i, text in enumerate(texts):
             rest = (text or "").lower()
+            if starts and any(p in self.phrases for p in phrases_of(rest, starts)):
+                out[i] = 1.0  # the margin that toxic words are trained for
+            rest += "".join(EDGE + "".join(m[0].split()) for m in _SPELLED.finditer(rest))
             while True:
                 cut = len(rest) if len(rest) <= PIECE else rest.rfind(" ", 0, PIECE) + 1 or PIECE
                 batch.append(rest[:cut])
@@ -194,12 +220,39 @@ def fit_words(toxic: list[str], clean: list[str]) -> Scorer:
     return Scorer(alphabet, weights, float(w[-1]))
 
 
+def _toxic_phrases(sample: DataFrame, scorer: Scorer) -> frozenset[str]:
+    """Phrases of the toxic texts that ``scorer`` misses which clean texts hardly ever hold."""
+    @F.pandas_udf("array<string>")
+    def every(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(set(phrases_of(t))) for t in texts])
+
+    # Copies of a text add nothing.
+    missed = sample.where("y = 1").select("text").distinct().where(margins(F.col("text"), scorer) < 0)
+    clean = sample.where("y = 0").select("text").distinct()
+    toxic_texts, clean_texts = missed.count(), clean.count()
+    if toxic_texts < 2 or not clean_texts:
+        return frozenset()
+    seen = missed.select(F.explode(every("text")).alias("phrase")).groupBy("phrase").count().where("count > 1")
+    # Of all phrases seen in two toxic texts, fewer than one should have all its other texts toxic by chance.
+    share = toxic_texts / (toxic_texts + clean_texts)
+    least = 2 + math.ceil(math.log(max(seen.count(), 2)) / -math.log(share))
+    found = dict(seen.where(F.col("count") >= least).orderBy(F.desc("count"), "phrase").limit(TRAINING_WORDS).collect())
+    starts = frozenset(p.split(" ", 1)[0] for p in found)
+
+    @F.pandas_udf("array<string>")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([list({p for p in phrases_of(t, starts) if p in found}) for t in texts])
+
+    usual = dict(clean.select(F.explode(known("text")).alias("phrase")).groupBy("phrase").count().collect()) if found else {}
+    return frozenset(p for p, n in found.items() if usual.get(p, 0) <= 0.02 * n)
+
+
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           training_texts: int = TRAINING_TEXTS) -> Scorer | None:
     """Fit a scorer on about ``training_texts`` labelled rows, or all if there are fewer.
 
     A hash of the id picks them. Rows without a label are skipped. None if one
-    of the two labels is missing or no word tells them apart.
+    of the two labels is missing or no word or phrase tells them apart.
     """
     labelled = labelled.where(F.col(label_col).isNotNull())
     every = max(labelled.count(), 1)
@@ -227,22 +280,25 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         toxic = [r["word"] for r in words.where(
             (F.col("toxic") >= least) & (F.col("clean") <= 0.02 * F.col("toxic") * texts[0] / texts[1]))
             .orderBy(F.desc("toxic"), "word").limit(TRAINING_WORDS).collect()]
-        if not toxic:
+        scorer = Scorer("", np.zeros(8, np.float32), -1.0)
+        if toxic:
+            usual = words.where((F.col("clean") > 0) & ~F.col("word").isin(toxic[:1000]))
+            clean = [r["word"] for r in usual.orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS).collect()]
+            # Learn again with the clean words that the first machine takes for toxic.
+            scorer = fit_words(toxic, clean)
+            hard = usual.where(~F.col("word").isin(clean[:1000])).withColumn(
+                "margin", margins(F.col("word"), scorer)).orderBy(F.desc("margin"), "word").limit(TRAINING_WORDS)
+            scorer = fit_words(toxic, clean + [r["word"] for r in hard.collect()])
+        scorer = replace(scorer, phrases=_toxic_phrases(sample, scorer))
+        if not toxic and not scorer.phrases:
             return None
-        usual = words.where((F.col("clean") > 0) & ~F.col("word").isin(toxic[:1000]))
-        clean = [r["word"] for r in usual.orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS).collect()]
-        # Learn again with the clean words that the first machine takes for toxic.
-        scorer = fit_words(toxic, clean)
-        hard = usual.where(~F.col("word").isin(clean[:1000])).withColumn(
-            "margin", margins(F.col("word"), scorer)).orderBy(F.desc("margin"), "word").limit(TRAINING_WORDS)
-        scorer = fit_words(toxic, clean + [r["word"] for r in hard.collect()])
         found = sample.select(margins(F.col("text"), scorer).alias("m"), "y").toPandas()
         words.unpersist()
     finally:
         sample.unpersist()
     y = np.where(found["y"] == 1, 1.0, -1.0)
     slope, offset = _newton(found[["m"]].to_numpy(), y, np.ones(len(y)), 1e-3, logistic=True)
-    return Scorer(scorer.alphabet, scorer.weights, scorer.bias, float(slope), float(offset))
+    return replace(scorer, slope=float(slope), offset=float(offset))
 
 
 def margins(text: Column, scorer: Scorer) -> Column:
