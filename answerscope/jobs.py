@@ -138,33 +138,17 @@ def active_topics(spark: SparkSession, folder: str) -> DataFrame:
     return _topics(_land(spark, folder))
 
 
-def _filled(land: Landing, sel: score_plans.Selection) -> DataFrame:
-    series = score_ops.series_rows(land.visibility_daily, sel.selected, land.markets, SNAPSHOT.scan_end())
-    flat = score_ops.flatten_scores(series, land.markets, land.region_map)
-    return score_ops.zero_fill_scores(flat, sel.selected, land.markets, land.region_map)
-
-
-def _attached(land: Landing, sel: score_plans.Selection) -> DataFrame:
-    eligible = rank_ops.sentiment_eligible(sel.tracked, sel.selected)
-    sentiment = score_ops.sentiment_series(land.sentiment_reports, eligible, sel.topics, land.markets,
-                                           SNAPSHOT.scan_end())
-    return score_ops.attach_sentiment(_filled(land, sel), sentiment)
-
-
 def zero_fill_scores(spark: SparkSession, folder: str) -> DataFrame:
-    land = _land(spark, folder)
-    return _filled(land, _selection(land))
+    cells = score_plans.build_cube(_land(spark, folder), SNAPSHOT).cells()
+    return cells.withColumn("positive_sentiment", F.lit(None).cast("double"))
 
 
 def attach_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    land = _land(spark, folder)
-    return _attached(land, _selection(land))
+    return score_plans.build_cube(_land(spark, folder), SNAPSHOT).cells()
 
 
 def collapse_case_variants(spark: SparkSession, folder: str) -> DataFrame:
-    land = _land(spark, folder)
-    sel = _selection(land)
-    return score_ops.collapse_case_variants(_attached(land, sel), sel.selected, unique_exact_grain=True)
+    return score_plans.build_cube(_land(spark, folder), SNAPSHOT).rows()
 
 
 def ensure_owned_brands(spark: SparkSession, folder: str) -> DataFrame:

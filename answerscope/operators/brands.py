@@ -119,11 +119,5 @@ def active_topics(topics: DataFrame, markets: DataFrame) -> DataFrame:
         .select("market", "topic", F.col("_status").alias("status_used"))
         .distinct()
     )
-    per_market = chosen.groupBy("market").agg(F.count(F.lit(1)).alias("_n"))
-    check = markets.select("market").join(per_market, "market", "left").select(
-        "market",
-        F.when(F.col("_n").isNull(),
-               F.raise_error(F.concat(F.lit("no active or disabled topic for market "), F.col("market"))))
-        .otherwise(F.lit(True)).alias("_ok"),
-    )
-    return chosen.join(F.broadcast(check.where("_ok")), "market", "left_semi")
+    missing = F.raise_error(F.concat(F.lit("no active or disabled topic for market "), F.col("market")))
+    return markets.select("market").join(chosen, "market", "left").withColumn("topic", F.coalesce("topic", missing))

@@ -175,13 +175,8 @@ def select_brands(appearances: DataFrame, ensured: DataFrame, markets: DataFrame
         (F.col("_owned") | F.coalesce(F.col("_marked"), F.lit(False))).alias("is_owned"),
         F.row_number().over(order).cast("int").alias("selection_order"),
     )
-    per_market = selected.groupBy("market").agg(F.count(F.lit(1)).alias("_n"))
-    check = markets.select("market").join(per_market, "market", "left").select(
-        "market",
-        F.when(F.col("_n").isNull(), F.raise_error(F.concat(F.lit("empty brand selection for market "), F.col("market"))))
-        .otherwise(F.lit(True)).alias("_ok"),
-    )
-    return selected.join(F.broadcast(check.where("_ok")), "market", "left_semi")
+    empty = F.raise_error(F.concat(F.lit("empty brand selection for market "), F.col("market")))
+    return markets.select("market").join(selected, "market", "left").withColumn("asset", F.coalesce("asset", empty))
 
 
 def sentiment_eligible(tracked: DataFrame, selected: DataFrame) -> DataFrame:

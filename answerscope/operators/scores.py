@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerscope.functions.joins import bounded_broadcast
-from answerscope.functions.text import fold_key, iso_day, nonempty
+from answerscope.functions.text import fold_key, iso_day, let, nonempty
 from answerscope.operators.brands import sentiment_share, with_owned_name
 from answerscope.operators.geography import with_region
 
@@ -103,68 +103,112 @@ def complete_grain() -> Column:
             & nonempty("platform") & nonempty("asset"))
 
 
-def zero_fill_scores(flattened: DataFrame, selected: DataFrame, markets: DataFrame,
-                     region_map: DataFrame) -> DataFrame:
-    """Every selected brand in every observed slice.
-
-    Rows with a blank grain part are dropped and the highest ``seq`` wins an
-    exact repeated grain. Present rows keep their metrics, NULLs included;
-    new cells get visibility and share 0 and NULL position and sentiment.
-    Only selected brands, matched in exact case, are output.
-    The fill is one aggregate over the union of present rows and the
-    slice-by-brand grid, so no join against the series is needed.
+def score_slices(flattened: DataFrame, selected: DataFrame, region_map: DataFrame) -> DataFrame:
+    """One row per exact slice (date, country, topic, platform) of a market.
+
+    ``scores`` lists the selected brands that have a row in the slice, in selection
+    order, with their metrics. The highest ``seq`` wins an exact repeated grain; a
+    brand is owned if any of its rows is. ``observed`` says whether the slice has a
+    row with a complete grain, ``series_rows`` counts all its rows, and ``respelled``
+    tells slices that differ from another one only in case or padding.
+
+    Filling, sentiment and case variants all work on these rows. The many cells
+    of slices times brands only appear at the end, without a shuffle.
     """
-    valid = flattened.where(complete_grain())
-    brands = bounded_broadcast(selected.select("market", "asset"))
-    slices = valid.select("market", *SLICE).distinct()
-    grid = slices.join(brands, "market")
-    present = valid.join(brands, ["market", "asset"], "left_semi").select(
-        "market", *GRAIN, "seq", "visibility", "share_of_voice", "average_position", F.lit(1).alias("_present")
-    )
-    empty = grid.select(
-        "market", *GRAIN, F.lit(None).cast("long").alias("seq"),
-        *[F.lit(None).cast("double").alias(c) for c in ("visibility", "share_of_voice", "average_position")],
-        F.lit(0).alias("_present"),
+    order = bounded_broadcast(selected.select("market", "asset", "selection_order"))
+    complete = complete_grain()
+    brand_rows = (
+        flattened.join(order, ["market", "asset"], "left")
+        .withColumn("selection_order", F.when(complete, F.col("selection_order"))).withColumn("_complete", complete)
+        .repartition("market", *SLICE)
+        .groupBy("market", *SLICE, "selection_order").agg(
+            F.count(F.lit(1)).alias("_rows"), F.bool_or("_complete").alias("_complete"),
+            F.bool_or(F.coalesce("is_owned", F.lit(False))).alias("is_owned"),
+            *[F.max_by(c, "seq").alias(c) for c in ("visibility", "share_of_voice", "average_position")])
     )
-    cells = present.unionByName(empty).groupBy("market", *GRAIN).agg(
-        F.max("_present").alias("_present"),
-        F.max_by("visibility", "seq").alias("visibility"),
-        F.max_by("share_of_voice", "seq").alias("share_of_voice"),
-        F.max_by("average_position", "seq").alias("average_position"),
-    )
-    owned_rows = valid.groupBy("market", "asset").agg(
-        F.bool_or(F.coalesce(F.col("is_owned"), F.lit(False))).alias("_row_owned")
-    )
-    owned = with_owned_name(
-        selected.select("market", "asset", F.col("is_owned").alias("_sel_owned")).join(owned_rows, ["market", "asset"], "left"),
-        markets, "asset",
-    ).select(
-        "market", "asset",
-        (F.coalesce(F.col("_sel_owned"), F.lit(False)) | F.coalesce(F.col("_row_owned"), F.lit(False))
-         | F.col("_owned_name")).alias("is_owned"),
-    )
-    filled = with_region(cells, region_map).join(bounded_broadcast(owned), ["market", "asset"], "left")
-    is_new = F.col("_present") == 0
-    return filled.select(
-        "market", "date", "country", "region", "topic", "platform", "asset",
-        F.coalesce(F.col("is_owned"), F.lit(False)).alias("is_owned"),
-        F.when(is_new, F.lit(0.0)).otherwise(F.col("visibility")).alias("visibility"),
-        F.when(is_new, F.lit(0.0)).otherwise(F.col("share_of_voice")).alias("share_of_voice"),
-        "average_position",
-        F.lit(None).cast("double").alias("positive_sentiment"),
+    score = F.struct("selection_order", "is_owned", "visibility", "share_of_voice", "average_position")
+    slices = brand_rows.groupBy("market", *SLICE).agg(
+        F.sum("_rows").alias("series_rows"), F.bool_or("_complete").alias("observed"),
+        F.sort_array(F.collect_list(F.when(F.col("selection_order").isNotNull(), score))).alias("scores"),
     )
+    same = Window.partitionBy("market", "date", *[fold_key(c) for c in ("country", "topic", "platform")])
+    return with_region(slices, region_map).withColumn("respelled", F.count_if("observed").over(same) > 1)
 
 
-def attach_sentiment(filled: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Daily sentiment share of the same market and exact grain, else NULL.
-    Sentiment without a score row is dropped."""
-    s = sentiment.select("market", *GRAIN, F.col("positive_sentiment").alias("_sentiment"))
-    return (
-        filled.join(s, ["market", *GRAIN], "left")
-        .withColumn("positive_sentiment", F.col("_sentiment"))
-        .select(*SCORE_COLUMNS)
+def with_slice_sentiment(slices: DataFrame, sentiment: DataFrame, selected: DataFrame) -> DataFrame:
+    """Add ``sentiments``, the daily sentiment shares of the same market and exact
+    grain, in selection order. Sentiment without a score row is dropped."""
+    order = bounded_broadcast(selected.select("market", "asset", "selection_order"))
+    shares = sentiment.join(order, ["market", "asset"]).groupBy("market", *SLICE).agg(
+        F.sort_array(F.collect_list(F.struct("selection_order", "positive_sentiment"))).alias("sentiments"))
+    return slices.join(shares, ["market", *SLICE], "left")
+
+
+def cube_brands(slices: DataFrame, selected: DataFrame, markets: DataFrame) -> DataFrame:
+    """The selected brands; owned by their selection, by any of their rows or by name."""
+    owned_rows = slices.select("market", F.explode("scores").alias("_score")).groupBy(
+        "market", F.col("_score.selection_order").alias("selection_order")).agg(F.bool_or("_score.is_owned").alias("_row_owned"))
+    named = with_owned_name(selected.join(owned_rows, ["market", "selection_order"], "left"), markets, "asset")
+    owned = F.coalesce("is_owned", F.lit(False)) | F.coalesce("_row_owned", F.lit(False)) | F.col("_owned_name")
+    return named.select("market", "selection_order", "asset", owned.alias("is_owned"))
+
+
+def slice_cells(slices: DataFrame, brands: DataFrame, merged: bool = False) -> DataFrame:
+    """Score rows of every brand of :func:`cube_brands` in every observed slice.
+
+    Present rows keep their metrics, NULLs included; new cells get visibility and
+    share 0 and NULL position and sentiment. With ``merged``, the spellings of
+    a brand share one cell by the rules of :func:`collapse_case_variants`.
+    """
+    best = F.min(F.struct(spelling_rank(F.col("asset")).alias("rank"), "selection_order", "asset"))
+    listed = (
+        brands.groupBy("market", (fold_key("asset") if merged else F.col("asset")).alias("_key"))
+        .agg(best.alias("_best"), F.bool_or("is_owned").alias("is_owned"), F.collect_list("selection_order").alias("orders"))
+        .groupBy("market").agg(F.collect_list(F.struct(F.col("_best.asset").alias("asset"), "is_owned", "orders")).alias("_brands"))
     )
 
+    def cell(brand: Column) -> Column:
+        own = lambda rows: F.filter(rows, lambda row: F.array_contains(brand["orders"], row["selection_order"]))
+        first = lambda rows, name: F.get(F.filter(rows, lambda row: row[name].isNotNull()), F.lit(0))[name].alias(name)
+
+        def metrics(scores: Column) -> Column:
+            def most(name: str) -> Column:
+                known = F.coalesce(F.array_max(F.transform(scores, lambda row: row[name])), F.lit(0.0))
+                alone = (F.size(brand["orders"]) == 1) & (F.size(scores) == 1)
+                return F.when(alone, F.get(scores, F.lit(0))[name]).otherwise(F.greatest(known, F.lit(0.0))).alias(name)
+
+            return F.struct(most("visibility"), most("share_of_voice"), first(scores, "average_position"))
+
+        absent = F.struct(F.lit(0.0).alias("visibility"), F.lit(0.0).alias("share_of_voice"),
+                          F.lit(None).cast("double").alias("average_position"))
+        present = F.exists("scores", lambda row: F.array_contains(brand["orders"], row["selection_order"]))
+        sentiment = first(own(F.col("sentiments")), "positive_sentiment") if "sentiments" in slices.columns else (
+            F.lit(None).cast("double").alias("positive_sentiment"))
+        return F.struct(brand["asset"].alias("asset"), brand["is_owned"].alias("is_owned"),
+                        F.when(present, let(own(F.col("scores")), metrics)).otherwise(absent).alias("_score"), sentiment)
+
+    cells = slices.where("observed").join(bounded_broadcast(listed), "market").select(
+        "market", *SLICE, "region", F.inline(F.transform("_brands", cell)))
+    return cells.select("*", "_score.*").select(*SCORE_COLUMNS)
+
+
+def zero_fill_scores(flattened: DataFrame, selected: DataFrame, markets: DataFrame,
+                     region_map: DataFrame) -> DataFrame:
+    """Every selected brand, matched in exact case, in every observed slice;
+    rows with a blank grain part don't count as observed."""
+    slices = score_slices(flattened, selected, region_map)
+    return slice_cells(slices, cube_brands(slices, selected, markets))
+
+
+def collapsed_cells(slices: DataFrame, brands: DataFrame) -> DataFrame:
+    """:func:`slice_cells` with case variants merged.
+
+    Spellings of a brand meet in the row of their slice. Only slices that are
+    spelled in several ways themselves are shuffled.
+    """
+    respelled = collapse_case_variants(slice_cells(slices.where("respelled"), brands), brands)
+    return slice_cells(slices.where("not respelled"), brands, merged=True).unionByName(respelled)
+
 
 def spelling_rank(name: Column) -> Column:
     """Preference among spellings of one brand, lower is better.
@@ -189,8 +233,7 @@ def spelling_rank(name: Column) -> Column:
     )
 
 
-def collapse_case_variants(rows: DataFrame, selected: DataFrame | None,
-                           unique_exact_grain: bool = False) -> DataFrame:
+def collapse_case_variants(rows: DataFrame, selected: DataFrame | None) -> DataFrame:
     """One row per market, date and trimmed, case-folded country, topic,
     platform and asset.
 
@@ -200,40 +243,7 @@ def collapse_case_variants(rows: DataFrame, selected: DataFrame | None,
     sentiment the first non-NULL value, the other columns the first row's,
     and the asset the best-ranked spelling (first on ties). Without a
     selection (rows reloaded from files) the order starts at the country.
-
-    With ``unique_exact_grain`` (true for the filled cube, where every exact
-    grain is one row) a group can only be larger than one when its slice
-    or its brand has several spellings. Those are found on the small tables
-    of distinct slices and brands, and only their rows are merged; all
-    other rows pass through without a shuffle.
     """
-    if unique_exact_grain:
-        return _collapse_variants_only(rows, selected)
-    return _collapse_all(rows, selected)
-
-
-def _collapse_variants_only(rows: DataFrame, selected: DataFrame | None) -> DataFrame:
-    slice_keys = ["market", "date", "_k_country", "_k_topic", "_k_platform"]
-    keyed = rows.withColumns({f"_k_{c}": fold_key(c) for c in ("country", "topic", "platform", "asset")})
-    spelled_slices = (
-        keyed.select(*slice_keys, "country", "topic", "platform").distinct()
-        .groupBy(*slice_keys).agg(F.count(F.lit(1)).alias("_spellings"))
-        .where(F.col("_spellings") > 1).select(*slice_keys, F.lit(True).alias("_slice_variant"))
-    )
-    spelled_assets = (
-        keyed.select("market", "_k_asset", "asset").distinct()
-        .groupBy("market", "_k_asset").agg(F.count(F.lit(1)).alias("_spellings"))
-        .where(F.col("_spellings") > 1).select("market", "_k_asset", F.lit(True).alias("_asset_variant"))
-    )
-    flagged = keyed.join(spelled_slices, slice_keys, "left").join(spelled_assets, ["market", "_k_asset"], "left")
-    variant = F.coalesce(F.col("_slice_variant"), F.lit(False)) | F.coalesce(F.col("_asset_variant"), F.lit(False))
-    plain = flagged.where(~variant).select(*SCORE_COLUMNS)
-    merged = _collapse_all(flagged.where(variant).select(*SCORE_COLUMNS), selected)
-    return plain.unionByName(merged)
-
-
-def _collapse_all(rows: DataFrame, selected: DataFrame | None) -> DataFrame:
-    """The merge of :func:`collapse_case_variants` over every row."""
     if selected is None:
         keyed = rows.withColumn("selection_order", F.lit(None).cast("int"))
     else:

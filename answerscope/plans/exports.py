@@ -17,7 +17,7 @@ from answerscope.operators.refresh import refresh_watermark
 from answerscope.operators.scores import SCORE_COLUMNS, collapse_case_variants
 from answerscope.operators.storage import conform_boolean, conform_stored_citations
 from answerscope.plans.citations import OUTPUT_COLUMNS, citation_incremental_refresh, late_citations
-from answerscope.plans.scores import materialize, score_cube
+from answerscope.plans.scores import score_cube
 from answerscope.session import staged
 from answerscope.settings import RunSettings
 from answerscope.sources.tables import CITATION_TEXT_COLUMNS, Landing
@@ -76,12 +76,12 @@ def numbered_in_order(rows: DataFrame, keys: list[Column]) -> DataFrame:
     ordered = ordered.withColumn("_part", F.shiftright("_id", _ID_BITS)).withColumn(
         "_local", F.col("_id").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
     )
-    staged = materialize(ordered, "export-order")
-    sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    kept = staged(ordered, "export-order")
+    sizes = kept.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
     )
-    numbered = staged.join(F.broadcast(offsets), "_part")
+    numbered = kept.join(F.broadcast(offsets), "_part")
     return numbered.select(
         (F.col("_offset") + F.col("_local") + 1).alias("row_number"),
         *[c for c in rows.columns],

@@ -22,18 +22,18 @@ from answerscope.operators.ranking import (
     top_brands_by_sentiment,
 )
 from answerscope.operators.scores import (
-    SCORE_COLUMNS,
-    attach_sentiment,
-    collapse_case_variants,
-    complete_grain,
+    collapsed_cells,
+    cube_brands,
     flatten_scores,
-    series_rows,
+    score_slices,
     sentiment_series,
-    zero_fill_scores,
+    series_rows,
+    slice_cells,
+    with_slice_sentiment,
 )
 from answerscope.operators.geography import with_region
 from answerscope.operators.brands import with_owned_name
-from answerscope.session import staging_path
+from answerscope.session import staged
 from answerscope.settings import RunSettings
 from answerscope.sources.tables import Landing
 
@@ -54,30 +54,27 @@ class Selection:
     selected: DataFrame
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def small_table(df: DataFrame, name: str) -> DataFrame:
     """Write a small, reused intermediate as a table in the shared checkpoint
-    folder and read it back.
+    folder and read it back as one partition.
 
     The selection feeds several later steps; without a cut, every use would
     carry (and the optimizer would re-plan) the whole ranking subplan. The
     written table is computed once, survives the loss of an executor, and
-    gives later size checks real statistics.
+    gives later size checks real statistics. Joins among single partitions
+    need no shuffle.
     """
-    spark = df.sparkSession
-    path = staging_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return staged(df, name).coalesce(1)
 
 
 def brand_selection(land: Landing, settings: RunSettings, with_sentiment: bool = True,
-                    with_aliases: bool = True, keep: bool = True) -> Selection:
+                    with_aliases: bool = True) -> Selection:
     """Rank brands per listed topic over the lookback and build the
     market-wide selection with the owned brand (and aliases with
     visibility) included."""
     end = settings.scan_end()
     topics = active_topics(land.topics, land.markets)
-    if keep:
-        topics = materialize(topics, "active-topics")
+    topics = small_table(topics, "active-topics")
     tracked = tracked_brands(land.brand_catalog, land.markets)
     window = answers_scan(land.answers, land.markets, end, start=settings.lookback_start(),
                           columns=["answer_id", "market", "topic", "mentions"], dedupe=False)
@@ -90,8 +87,7 @@ def brand_selection(land: Landing, settings: RunSettings, with_sentiment: bool =
             "market", "topic", "rank", "asset", F.lit(None).cast("double").alias("positive_sentiment"), "owned"
         )
     appearances = ranked_union(by_metric, by_sentiment)
-    if keep:
-        appearances = materialize(appearances, "ranked-brands")
+    appearances = small_table(appearances, "ranked-brands")
     pending = pending_aliases(appearances, land.markets)
     if with_aliases:
         history = answers_scan(land.answers, land.markets, end, columns=["answer_id", "market", "mentions"],
@@ -100,33 +96,51 @@ def brand_selection(land: Landing, settings: RunSettings, with_sentiment: bool =
     else:
         alias_scores = pending.select("market", "alias", F.lit(0.0).alias("visibility"))
     ensured = ensure_owned_brands(appearances, land.markets, tracked, alias_scores)
+    ensured = small_table(ensured, "owned-brands")
     selected = select_brands(appearances, ensured, land.markets)
-    if keep:
-        selected = materialize(selected, "selected-brands")
+    selected = small_table(selected, "selected-brands")
     return Selection(topics, tracked, lookback, by_metric, by_sentiment, appearances, pending,
                      alias_scores, ensured, selected)
 
 
-def score_cube(land: Landing, settings: RunSettings, selection: Selection | None = None) -> DataFrame:
-    """The daily score fact, one row per market and case-insensitive grain.
+@dataclass
+class Cube:
+    """The score cube before its cells are written out."""
+
+    selection: Selection
+    slices: DataFrame
+    brands: DataFrame
+
+    def cells(self) -> DataFrame:
+        """Every selected brand in every observed slice, with its sentiment."""
+        return slice_cells(self.slices, self.brands)
 
-    Series rows of the selected brands are flattened, zero-filled over the
-    observed slices, given their daily sentiment and collapsed over case
-    variants. A market without rows stops the job.
+    def rows(self) -> DataFrame:
+        """The score fact: the cells, one per case-insensitive grain."""
+        return collapsed_cells(self.slices, self.brands)
+
+
+def build_cube(land: Landing, settings: RunSettings, selection: Selection | None = None) -> Cube:
+    """Select the brands, then write the scores of each slice as one row.
+
+    The reports are read once. A market without a complete score row stops the job.
     """
     sel = selection or brand_selection(land, settings)
     end = settings.scan_end()
-    series = series_rows(land.visibility_daily, sel.selected, land.markets, end)
-    flattened = flatten_scores(series, land.markets, land.region_map)
-    # A market yields cube rows exactly when it has a series row with a
-    # complete grain, so the check runs on those rows, before the fill.
-    flattened = require_every_market(flattened.where(complete_grain()), land.markets, "score rows")
-    filled = zero_fill_scores(flattened, sel.selected, land.markets, land.region_map)
+    series = flatten_scores(series_rows(land.visibility_daily, sel.selected, land.markets, end),
+                            land.markets, land.region_map)
     eligible = sentiment_eligible(sel.tracked, sel.selected)
     sentiment = sentiment_series(land.sentiment_reports, eligible, sel.topics, land.markets, end)
-    attached = attach_sentiment(filled, sentiment)
-    collapsed = collapse_case_variants(attached, sel.selected, unique_exact_grain=True)
-    return collapsed.select(*SCORE_COLUMNS)
+    slices = staged(
+        with_slice_sentiment(score_slices(series, sel.selected, land.region_map), sentiment, sel.selected), "score-slices")
+    observed = require_every_market(slices.where("observed"), land.markets, "score rows")
+    brands = small_table(cube_brands(observed, sel.selected, land.markets), "score-brands")
+    return Cube(sel, slices, brands)
+
+
+def score_cube(land: Landing, settings: RunSettings, selection: Selection | None = None) -> DataFrame:
+    """The daily score fact, one row per market and case-insensitive grain."""
+    return build_cube(land, settings, selection).rows()
 
 
 def score_cube_from_answers(land: Landing, settings: RunSettings) -> DataFrame:
@@ -165,5 +179,5 @@ def score_cube_from_answers(land: Landing, settings: RunSettings) -> DataFrame:
 
 
 __all__ = [
-    "Selection", "brand_selection", "score_cube", "score_cube_from_answers", "materialize", "configured_owned",
+    "Selection", "brand_selection", "score_cube", "score_cube_from_answers", "configured_owned",
 ]

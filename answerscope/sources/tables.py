@@ -149,6 +149,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "suffix_rules": SUFFIX_RULES,
 }
 
+# Settings that stay small however many answers land. They are read as one partition,
+# so joins, rankings and checks among them need no shuffle.
+SETTINGS_TABLES = {"topics", "brand_catalog", "markets", "region_map", "domain_overrides"}
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -156,7 +160,8 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed Parquet table under ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return rows.coalesce(1) if name in SETTINGS_TABLES else rows
 
 
 class Landing:

@@ -26,8 +26,8 @@ def test_citation_fact_keeps_one_row_per_citation(spark, tiny_folder):
 
 
 def test_zero_fill_is_slices_times_brands(spark, tiny_folder, land):
-    sel = score_plans.brand_selection(land, jobs.SNAPSHOT)
-    filled = jobs._filled(land, sel)
+    cube = score_plans.build_cube(land, jobs.SNAPSHOT)
+    sel, filled = cube.selection, cube.cells()
     slices = filled.select("market", "date", "country", "topic", "platform").distinct().groupBy("market").count()
     brands = sel.selected.groupBy("market").count().withColumnRenamed("count", "brands")
     rows = filled.groupBy("market").count().withColumnRenamed("count", "rows")

@@ -125,6 +125,9 @@ def test_explode_keeps_identical_citations(spark):
     assert hosted[0]["hostname"] == "a.com" and hosted[0]["path"] == "/x"
 
 
+SELECTED = "market string, asset string, is_owned boolean, selection_order int"
+
+
 def _score_rows(spark, rows):
     schema = ("market string, date date, country string, region string, topic string, platform string, asset string, "
               "is_owned boolean, visibility double, share_of_voice double, average_position double, "
@@ -173,13 +176,26 @@ def test_collapse_case_variants(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 
-def test_attach_sentiment_by_exact_grain(spark):
-    filled = _score_rows(spark, [("m1", D1, "France", "Europe", "T", "P", "A", False, 0.0, 0.0, None, None)])
-    sentiment = spark.createDataFrame([("m1", D1, "France", "T", "P", "A", 0.4), ("m1", D1, "France", "T", "P", "a", 0.9)],
-                                      "market string, date date, country string, topic string, platform string, "
-                                      "asset string, positive_sentiment double")
-    got = sc.attach_sentiment(filled, sentiment).collect()
-    assert len(got) == 1 and got[0]["positive_sentiment"] == 0.4
+def _flat_rows(spark, rows):
+    schema = ("seq bigint, market string, date date, country string, topic string, platform string, asset string, "
+              "is_owned boolean, visibility double, share_of_voice double, average_position double")
+    return spark.createDataFrame(rows, schema).withColumn("region", F.lit(None).cast("string"))
+
+
+def _cube(spark, markets, regions, flat, selected, sentiment=()):
+    shares = spark.createDataFrame(list(sentiment), "market string, date date, country string, topic string, platform string, "
+                                                    "asset string, positive_sentiment double")
+    slices = sc.with_slice_sentiment(sc.score_slices(flat, selected, regions), shares, selected)
+    return slices, sc.cube_brands(slices, selected, markets)
+
+
+def test_sentiment_joins_by_exact_grain(spark, markets, regions):
+    flat = _flat_rows(spark, [(1, "m1", D1, "France", "T", "P", "B", False, 0.5, 0.5, 1.0)])
+    selected = spark.createDataFrame([("m1", "A", False, 1), ("m1", "B", False, 2)], SELECTED)
+    sentiment = [("m1", D1, "France", "T", "P", "A", 0.4), ("m1", D1, "France", "T", "P", "a", 0.9),
+                 ("m1", D1, "Spain", "T", "P", "A", 0.8)]
+    got = sc.slice_cells(*_cube(spark, markets, regions, flat, selected, sentiment)).collect()
+    assert {r["asset"]: (r["visibility"], r["positive_sentiment"]) for r in got} == {"A": (0.0, 0.4), "B": (0.5, None)}
 
 
 def test_replace_country_slices_keeps_blank_countries(spark):
@@ -249,19 +265,21 @@ def test_lookups_fill_only_worklist_keys(spark):
     assert got == {1: None, 2: "@shared_user", 3: "@shared_user", 4: "@stored"}
 
 
-def test_collapse_shortcut_equals_full_merge(spark):
-    rows = [
-        ("m1", D1, "France", "Europe", "T", "P", "Acme", True, 0.2, None, None, None),
-        ("m1", D1, "france", "Europe", "T", "P", "Acme", False, 0.1, 0.4, 3.0, 0.5),
-        ("m1", D1, "Spain", "Europe", "T", "P", "ACME", False, 0.3, 0.1, 1.0, None),
-        ("m1", D1, "Spain", "Europe", "T", "P", "Acme", False, None, 0.2, 2.0, None),
-        ("m1", D1, "Spain", "Europe", "T", "P", "Other", False, 0.5, 0.5, 1.0, 0.1),
-        ("m1", D1, "Spain", "Europe", "T ", "P", "Other", None, None, None, None, None),
-        ("m1", D1, "Italy", "Europe", "T", "P", "Other", False, 0.0, 0.0, None, None),
-    ]
-    selected = spark.createDataFrame([("m1", "Acme", 1), ("m1", "ACME", 2), ("m1", "Other", 3)],
-                                     "market string, asset string, selection_order int")
-    df = _score_rows(spark, rows)
-    full = sorted(map(tuple, sc.collapse_case_variants(df, selected).collect()))
-    fast = sorted(map(tuple, sc.collapse_case_variants(df, selected, unique_exact_grain=True).collect()))
-    assert fast == full and len(full) == 4
+def test_cells_merged_in_their_slice_equal_the_full_merge(spark, markets, regions):
+    flat = _flat_rows(spark, [
+        (1, "m1", D1, "France", "T", "P", "Acme", True, 0.2, None, None),
+        (2, "m1", D1, "france", "T", "P", "Acme", False, 0.1, 0.4, 3.0),
+        (3, "m1", D1, "Spain", "T", "P", "ACME", False, None, 0.1, 1.0),
+        (4, "m1", D1, "Spain", "T", "P", "Acme", False, None, 0.2, None),
+        (5, "m1", D1, "Spain", "T", "P", "Other", False, None, 0.5, 1.0),
+        (6, "m1", D1, "Spain", "T ", "Q", "ACME", False, None, None, None),
+        (7, "m1", D1, "Spain", "", "Q", "Other", True, 0.9, 0.9, 1.0),
+        (8, "m1", D1, "Spain", "T", "Q", "unlisted", True, 0.9, 0.9, 1.0),
+    ])
+    selected = spark.createDataFrame([("m1", "Acme", False, 1), ("m1", "ACME", False, 2), ("m1", "Other", False, 3)], SELECTED)
+    sentiment = [("m1", D1, "Spain", "T", "P", "ACME", 0.3), ("m1", D1, "france", "T", "P", "Acme", 0.6)]
+    slices, brands = _cube(spark, markets, regions, flat, selected, sentiment)
+    cells = sc.slice_cells(slices, brands)
+    assert cells.count() == 5 * 3 and slices.where("observed").count() == 5
+    full = sorted(map(repr, sc.collapse_case_variants(cells, selected).collect()))
+    assert sorted(map(repr, sc.collapsed_cells(slices, brands).collect())) == full and len(full) == 3 * 2

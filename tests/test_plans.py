@@ -5,6 +5,8 @@ import pytest
 
 from answerscope import jobs
 from answerscope.operators import citations as co
+from answerscope.plans import scores
+from answerscope.session import staged
 from answerscope.sources.tables import Landing
 from tests.compare import diff, spark_rows
 
@@ -27,3 +29,16 @@ def test_enrichment_does_not_depend_on_partitioning(spark, tiny_folder):
     cols = one.columns
     only_one, only_many = diff(spark_rows(one, cols), spark_rows(many, cols))
     assert not only_one and not only_many
+
+
+def test_score_cube_reads_each_report_once(spark, tiny_folder, monkeypatch):
+    scans = []
+
+    def counted(df, name):
+        scans.append(df._jdf.queryExecution().executedPlan().toString().count("visibility_daily.parquet"))
+        return staged(df, name)
+
+    monkeypatch.setattr(scores, "staged", counted)
+    rows = scores.score_cube(Landing(spark, tiny_folder), jobs.SNAPSHOT)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert sum(scans) == 1 and "visibility_daily" not in plan
