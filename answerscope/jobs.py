@@ -48,6 +48,8 @@ SNAPSHOT = RunSettings(as_of=dt.date(2027, 1, 1), load_ts=dt.datetime(2027, 1, 2
 SNAPSHOT_LIVE_FROM = dt.date(2026, 12, 1)
 # Day before which the replayed refresh reads history back.
 SNAPSHOT_HISTORY_BEFORE = dt.date(2026, 12, 15)
+# Prompts created before this day are the ones that an earlier run stored.
+SNAPSHOT_PROMPTS_BEFORE = dt.date(2026, 12, 1)
 # Market whose fresh prompt snapshot is merged in the replayed prompt refresh.
 SNAPSHOT_PROMPT_MARKET = "atlantic"
 
@@ -263,7 +265,8 @@ def late_answer_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Citations of answers that landed after their day was loaded, appended to the stored fact."""
     land = _land(spark, folder)
     warehouse = _warehouse(spark)
-    warehouse.replace(export_plans.CITATIONS_TABLE, storage_ops.stamp_load_date(land.stored_citations, SNAPSHOT.stamp()))
+    warehouse.replace(export_plans.CITATIONS_TABLE, storage_ops.stamp_load_date(land.stored_citations, SNAPSHOT.stamp()),
+                      export_plans.country_slice())
     return export_plans.repair_late_answers(land, SNAPSHOT, warehouse)
 
 
@@ -284,13 +287,14 @@ def citation_reenrich_history(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def citation_backfill_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed answer files into staging, then build once."""
+def citation_backfill_stream(spark: SparkSession, folder: str, fresh: bool = False) -> DataFrame:
+    """Stream the landed answer files into staging, then build once. A stopped
+    run is resumed; ``fresh`` discards its progress."""
     land = _land(spark, folder)
     starts = {r["market"]: r["start_date"] for r in land.markets.select("market", "start_date").collect()}
-    run = backfill_ops.backfill_folders(spark, starts, SNAPSHOT.scan_end(), fresh=True)
-    backfill_ops.run_backfill_stream(spark, os.path.join(folder, "answers*.parquet"), land.markets,
-                                     SNAPSHOT.scan_end(), run)
+    source = os.path.join(folder, "answers*.parquet")
+    run = backfill_ops.backfill_folders(spark, source, starts, SNAPSHOT.scan_end(), fresh)
+    backfill_ops.run_backfill_stream(spark, source, land.markets, SNAPSHOT.scan_end(), run)
     answers = backfill_ops.staged_answers(spark, run)
     rows = citation_plans.citation_rows(land, SNAPSHOT, answers=answers)
     return _published_citations(land, rows.select(*citation_plans.OUTPUT_COLUMNS))
@@ -531,10 +535,14 @@ def owned_citation_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prompt_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The current prompts of every market, merged into the prompts stored by an earlier run."""
     land = _land(spark, folder)
+    warehouse = _warehouse(spark)
+    earlier = land.prompts.where(F.col("created_at") < F.lit(SNAPSHOT_PROMPTS_BEFORE))
+    stored = dim_ops.flatten_prompts(earlier).select(*dim_ops.PROMPT_COLUMNS)
+    export_plans.publish_table(warehouse, export_plans.PROMPTS_TABLE, stored, SNAPSHOT.stamp())
     snapshot = staged(dim_ops.prompt_snapshot(land.prompts, land.markets), "prompt-snapshot")
-    export_plans.publish_table(_warehouse(spark), export_plans.PROMPTS_TABLE, snapshot.select(*dim_ops.PROMPT_COLUMNS),
-                               SNAPSHOT.stamp())
+    export_plans.publish_prompts(snapshot, SNAPSHOT, warehouse)
     return snapshot
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerscope.functions.text import is_blank, iso_day
+from answerscope.functions.text import is_blank, iso_day, strip, strict_iso_day
 from answerscope.operators.dimensions import DIMENSIONS, PROMPT_COLUMNS, prompt_snapshot, slicer_dimensions
 from answerscope.operators.geography import upgrade_geography
 from answerscope.operators.merges import merge_refresh, replace_country_slices, replace_prompt_slices
@@ -97,13 +97,19 @@ def write_sorted_export(numbered: DataFrame, path: str) -> str:
     return write_csv(out, path, cols)
 
 
+def country_slice() -> Column:
+    """Slice of a citation row in the stored fact; NULL without a country."""
+    return F.when(strip("country") != "", strip("country"))
+
+
 def publish_table(warehouse: Warehouse, name: str, rows: DataFrame, load_ts, csv_dir: str | None = None,
-                  to_warehouse: bool = True) -> DataFrame:
+                  to_warehouse: bool = True, slices_only: bool = False) -> DataFrame:
     """Stamp rows once and write them to CSV, the warehouse or both.
 
     Unknown tables and columns out of stored order are rejected before any
-    write. The stamped rows are staged as a new warehouse version and read
-    back, so CSV and warehouse get the same rows.
+    write. The stamped rows are staged as a new warehouse load and the table is
+    read back, so CSV and warehouse get the same rows. The citation fact is
+    stored by country; with ``slices_only`` just the countries of the rows are replaced.
     """
     if name not in TABLE_COLUMNS:
         raise ValueError(f"unknown table {name!r}")
@@ -112,7 +118,8 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame, load_ts, csv
         raise ValueError(f"{name}: columns {rows.columns} are not in stored order {expected}")
     stamped = stamp_rows(rows, load_ts)
     if to_warehouse:
-        warehouse.replace(name, stamped)
+        load = warehouse.replace_slices if slices_only else warehouse.replace
+        load(name, stamped, country_slice() if name == CITATIONS_TABLE else None)
         stamped = warehouse.read(name)
     if csv_dir is not None:
         write_csv(stamped.select(*[F.col(c).cast("string").alias(c) for c in stamped.columns]),
@@ -128,19 +135,28 @@ def _summary(spark, tables: dict[str, DataFrame]) -> DataFrame:
 
 def publish_citations(land: Landing, settings: RunSettings, batch: DataFrame, warehouse: Warehouse,
                       refreshed: bool = False) -> DataFrame:
-    """Merge a citation build into the stored fact and replace that table.
+    """Merge a citation build into the stored fact.
 
     A full build replaces the stored rows of its countries. With ``refreshed``
     the batch comes from an incremental refresh, see :func:`merge_refresh`.
+    Only countries of the batch are read and written, so one market's refresh
+    costs the same however large the others are. A warehouse without the fact
+    starts from the landed one.
     """
-    stored = upgrade_geography(land.stored_citations, land.region_map).drop("load_date")
+    known = warehouse.has(CITATIONS_TABLE)
     batch = batch.withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+    if known:
+        # No more names than the region map lists: any other one has stopped the build.
+        touched = [r[0] for r in batch.select(country_slice()).distinct().collect() if r[0]]
+        stored = warehouse.read(CITATIONS_TABLE, touched).drop("load_date")
+    else:
+        stored = upgrade_geography(land.stored_citations, land.region_map).drop("load_date")
     if refreshed:
         watermarks = refresh_watermark(land.stored_citations, land.markets, land.region_map)
         merged = merge_refresh(stored, batch, land.markets, watermarks)
     else:
         merged = replace_country_slices(stored, batch)
-    return publish_table(warehouse, CITATIONS_TABLE, merged.select(*CITATION_TEXT_COLUMNS), settings.stamp())
+    return publish_table(warehouse, CITATIONS_TABLE, merged.select(*CITATION_TEXT_COLUMNS), settings.stamp(), slices_only=known)
 
 
 def repair_late_answers(land: Landing, settings: RunSettings, warehouse: Warehouse) -> DataFrame:
@@ -157,10 +173,19 @@ def repair_late_answers(land: Landing, settings: RunSettings, warehouse: Warehou
     current = warehouse.replace(LATE_TABLE, stamp_rows(rows, settings.stamp()))
     for repair in [*earlier, current]:
         text = land.spark.read.parquet(repair).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-        warehouse.append(CITATIONS_TABLE, text.select(*TABLE_COLUMNS[CITATIONS_TABLE]), os.path.basename(repair).split("=")[-1])
+        warehouse.append(CITATIONS_TABLE, text.select(*TABLE_COLUMNS[CITATIONS_TABLE]), os.path.basename(repair).split("=")[-1],
+                         country_slice())
     return land.spark.read.parquet(current).drop("load_date")
 
 
+def publish_prompts(snapshot: DataFrame, settings: RunSettings, warehouse: Warehouse) -> DataFrame:
+    """Replace the stored prompts that share a region with the snapshot by it; others stay."""
+    merged = snapshot.select(*PROMPT_COLUMNS)
+    if warehouse.has(PROMPTS_TABLE):
+        merged = replace_prompt_slices(warehouse.read(PROMPTS_TABLE).select(*PROMPT_COLUMNS), merged)
+    return publish_table(warehouse, PROMPTS_TABLE, merged, settings.stamp())
+
+
 def publish_dimensions(dims: DataFrame, settings: RunSettings, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the five slicer dimension tables."""
     return {
@@ -179,10 +204,7 @@ def star_schema_refresh(land: Landing, settings: RunSettings, root: str) -> Data
     stamp = settings.stamp()
     scores = publish_table(warehouse, SCORES_TABLE, score_cube(land, settings), stamp)
 
-    snapshot = prompt_snapshot(land.prompts, land.markets).select(*PROMPT_COLUMNS)
-    if warehouse.has(PROMPTS_TABLE):
-        snapshot = replace_prompt_slices(warehouse.read(PROMPTS_TABLE).select(*PROMPT_COLUMNS), snapshot)
-    prompts = publish_table(warehouse, PROMPTS_TABLE, snapshot, stamp)
+    prompts = publish_prompts(prompt_snapshot(land.prompts, land.markets), settings, warehouse)
 
     batch = staged(citation_incremental_refresh(land, settings), "refreshed-citations")
     citations = publish_citations(land, settings, batch, warehouse, refreshed=True)
@@ -195,13 +217,13 @@ def star_schema_refresh(land: Landing, settings: RunSettings, root: str) -> Data
 
 def conform_scores(rows: DataFrame) -> DataFrame:
     """Score text cells to typed columns: blank metrics of the required pair
-    become 0, other blanks NULL, booleans from 'true', '1' or 'yes'."""
+    become 0, other blanks NULL, booleans from 'true', '1' or 'yes'. A date that is none fails."""
     def num(c: str, required: bool) -> Column:
         v = F.when(~is_blank(c), F.col(c).cast("double"))
         return F.coalesce(v, F.lit(0.0)) if required else v
 
     return rows.select(
-        "market", iso_day("date").alias("date"), "country", "region", "topic", "platform", "asset",
+        "market", strict_iso_day("date").alias("date"), "country", "region", "topic", "platform", "asset",
         conform_boolean("is_owned").alias("is_owned"),
         num("visibility", True).alias("visibility"),
         num("share_of_voice", True).alias("share_of_voice"),

@@ -1,10 +1,11 @@
 """Warehouse tables with all-or-nothing replacement, and CSV exports.
 
-A table is a folder of versions. A replace stages the new rows as a fresh
-version; Parquet's job commit writes ``_SUCCESS`` only after every task has
-written, and readers take the newest committed version. A failed or
-interrupted load therefore leaves readers on the old rows, and nothing is
-ever deleted in place.
+A table is a folder of loads. A load replaces the whole table, replaces some
+slices of it (such as countries) or adds rows. Parquet's job commit writes
+``_SUCCESS`` only after every task has written, and readers only follow
+committed loads. A failed or interrupted load therefore leaves readers on the
+old rows, slices that a load doesn't hold keep their files, and nothing is ever
+deleted in place.
 """
 
 from __future__ import annotations
@@ -13,13 +14,18 @@ import datetime as dt
 import os
 import time
 import uuid
+from collections.abc import Collection
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
+SLICES_PREFIX = "slices="
 BATCH_PREFIX = "added="
+SLICE_COLUMN = "slice"
+NO_SLICE = "slice=__HIVE_DEFAULT_PARTITION__"
 COMMIT_MARKER = "_SUCCESS"
 
 # CSV dialect of exports: quotes doubled, padding kept, quoted newlines.
@@ -59,7 +65,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none if it doesn't exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -69,7 +81,7 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 class Warehouse:
     """Versioned Parquet tables under one root folder.
 
-    ``schemas`` fixes the accepted tables and their column order; a replace
+    ``schemas`` fixes the accepted tables and their column order; a load
     with an unknown table or another column order is rejected before any
     write.
     """
@@ -90,48 +102,69 @@ class Warehouse:
         if df.columns != self.schemas[name]:
             raise UnknownTable(f"{name}: columns {df.columns} are not {self.schemas[name]}")
 
-    def versions(self, name: str) -> list[str]:
-        """Committed versions, oldest first."""
+    def _loads(self, name: str, *prefixes: str) -> list[str]:
+        """Committed loads of some kinds, oldest first."""
         base = self.table_dir(name)
-        out = []
-        for child in _children(self.spark, base):
-            if child.startswith(VERSION_PREFIX):
-                full = os.path.join(base, child)
-                if path_exists(self.spark, os.path.join(full, COMMIT_MARKER)):
-                    out.append(full)
-        return out
-
-    def replace(self, name: str, rows: DataFrame) -> str:
-        """Stage ``rows`` as a new version; return its folder once committed."""
-        self.check(name, rows)
-        stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-        target = os.path.join(self.table_dir(name), VERSION_PREFIX + stamp)
-        rows.write.mode("errorifexists").parquet(target)
-        return target
+        found = [c for c in children(self.spark, base) if c.startswith(prefixes)
+                 and path_exists(self.spark, os.path.join(base, c, COMMIT_MARKER))]
+        return [os.path.join(base, c) for c in sorted(found, key=lambda c: c.split("=")[1])]
 
-    def batches(self, name: str) -> list[str]:
-        """Folders of the committed batches appended to any version."""
-        base = self.table_dir(name)
-        found = [os.path.join(base, c) for c in _children(self.spark, base) if c.startswith(BATCH_PREFIX)]
-        return [path for path in found if path_exists(self.spark, os.path.join(path, COMMIT_MARKER))]
+    def versions(self, name: str) -> list[str]:
+        """Committed full loads, oldest first."""
+        return self._loads(name, VERSION_PREFIX)
 
-    def append(self, name: str, rows: DataFrame, batch: str) -> None:
-        """Add ``rows`` to the newest version without rewriting it. A batch
-        that was added before, to whatever version, is not added again."""
+    def _write(self, name: str, rows: DataFrame, prefix: str, slice_by: Column | None, suffix: str = "") -> str:
         self.check(name, rows)
-        if any(path.endswith(f"={batch}") for path in self.batches(name)):
-            return
-        version = os.path.basename(self.versions(name)[-1]).removeprefix(VERSION_PREFIX)
-        folder = f"{BATCH_PREFIX}{version}={uuid.uuid4().hex[:12]}={batch}"
-        rows.write.mode("errorifexists").parquet(os.path.join(self.table_dir(name), folder))
+        stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+        target = os.path.join(self.table_dir(name), prefix + stamp + suffix)
+        if slice_by is None:
+            rows.write.mode("errorifexists").parquet(target)
+        else:
+            # Few files per slice, while adaptive execution splits large slices.
+            sliced = rows.withColumn(SLICE_COLUMN, slice_by).hint("rebalance", SLICE_COLUMN)
+            sliced.write.mode("errorifexists").partitionBy(SLICE_COLUMN).parquet(target)
+        return target
 
-    def read(self, name: str) -> DataFrame:
-        versions = self.versions(name)
-        if not versions:
+    def replace(self, name: str, rows: DataFrame, slice_by: Column | None = None) -> str:
+        """Replace the table by ``rows``, cut into slices if ``slice_by`` is
+        given; return the load's folder once committed."""
+        return self._write(name, rows, VERSION_PREFIX, slice_by)
+
+    def replace_slices(self, name: str, rows: DataFrame, slice_by: Column) -> str:
+        """Replace the slices that ``rows`` hold and leave all others alone.
+        Rows without a slice (NULL) are added to the stored ones."""
+        if any(child.endswith(".parquet") for path in self._current(name).get("", []) for child in children(self.spark, path)):
+            raise ValueError(f"table {name!r} is not stored in slices")
+        return self._write(name, rows, SLICES_PREFIX, slice_by)
+
+    def append(self, name: str, rows: DataFrame, batch: str, slice_by: Column | None = None) -> None:
+        """Add ``rows`` without rewriting the table. A batch that was added
+        before, to whatever version, is not added again."""
+        if not any(path.endswith(f"={batch}") for path in self._loads(name, BATCH_PREFIX)):
+            self._write(name, rows, BATCH_PREFIX, slice_by, f"={batch}")
+
+    def _current(self, name: str) -> dict[str, list[str]]:
+        """Folders that hold the table's rows now, by slice folder ("": not sliced)."""
+        loads = self._loads(name, VERSION_PREFIX, SLICES_PREFIX, BATCH_PREFIX)
+        kinds = [os.path.basename(load).split("=")[0] + "=" for load in loads]
+        if VERSION_PREFIX not in kinds:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        version = os.path.basename(versions[-1]).removeprefix(VERSION_PREFIX)
-        added = [path for path in self.batches(name) if os.path.basename(path).startswith(f"{BATCH_PREFIX}{version}=")]
-        return self.spark.read.parquet(versions[-1], *added)
+        newest = len(kinds) - 1 - kinds[::-1].index(VERSION_PREFIX)
+        held: dict[str, list[str]] = {}
+        for load, kind in zip(loads[newest:], kinds[newest:]):
+            slices = [c for c in children(self.spark, load) if c.startswith(f"{SLICE_COLUMN}=")]
+            for part in slices or [""]:
+                known = held.get(part, []) if kind == BATCH_PREFIX or part in ("", NO_SLICE) else []
+                held[part] = [*known, os.path.join(load, part) if part else load]
+        return held
+
+    def read(self, name: str, slices: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or only those of some slices."""
+        held = self._current(name)
+        chosen = [path for part, paths in held.items() for path in paths
+                  if slices is None or unquote(part.removeprefix(f"{SLICE_COLUMN}=")) in slices]
+        every = self.spark.read.parquet(*(chosen or next(iter(held.values()))))
+        return every if chosen else every.limit(0)
 
     def has(self, name: str) -> bool:
         return bool(self.versions(name))

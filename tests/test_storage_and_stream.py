@@ -77,7 +77,7 @@ def test_backfill_stream_survives_restarts(spark, tiny_folder):
     starts = {"atlantic": "2026-09-01", "continental": "2026-09-01", "pacific": "2026-09-01"}
     base = fresh_dir("backfill-")
     source = os.path.join(landing, "batch*")
-    run = backfill.backfill_folders(spark, starts, end, fresh=False, base=base)
+    run = backfill.backfill_folders(spark, source, starts, end, base=base)
     backfill.run_backfill_stream(spark, source, land.markets, end, run, max_files_per_trigger=1, max_batches=1)
     backfill.run_backfill_stream(spark, source, land.markets, end, run, max_files_per_trigger=1, max_batches=2)
     backfill.run_backfill_stream(spark, source, land.markets, end, run, max_files_per_trigger=1)
@@ -87,10 +87,81 @@ def test_backfill_stream_survives_restarts(spark, tiny_folder):
     cols = cp.OUTPUT_COLUMNS
     only_stream, only_batch = diff(spark_rows(streamed, cols), spark_rows(batch, cols))
     assert not only_stream and not only_batch
-    again = backfill.backfill_folders(spark, starts, end, fresh=False, base=base)
-    assert again == run
-    assert backfill.backfill_folders(spark, starts, end, fresh=True, base=base) != run
-    assert backfill.backfill_folders(spark, starts, end - dt.timedelta(days=1), fresh=False, base=base) != run
+    assert backfill.backfill_folders(spark, source, starts, end, base=base) == run
+
+
+def test_discarded_progress_is_never_resumed(spark):
+    base, end = fresh_dir("backfill-"), dt.date(2026, 12, 31)
+    folders = lambda **options: backfill.backfill_folders(spark, **({"source": "in", "starts": {"m": "2026-09-01"}, "end": end, "base": base} | options))
+    first = folders()
+    new = folders(fresh=True)
+    assert first != new == folders()
+    assert folders(source="other") not in (first, new) and folders(starts={"m": "2026-10-01"}) not in (first, new)
+    shorter = folders(end=dt.date(2026, 12, 30))
+    assert folders() not in (first, new, shorter)
+
+
+def _fact(spark, rows):
+    return spark.createDataFrame(rows, "country string, url string")
+
+
+def test_slices_are_replaced_in_place(spark):
+    store, by = wh.Warehouse(spark, fresh_dir("wh-")), F.col("country")
+    rows = lambda: sorted(map(tuple, store.read("t").collect()), key=repr)
+    store.replace("t", _fact(spark, [("France", "old"), ("Côte d'Ivoire", "old"), ("A/B=%", "old"), (None, "old")]), by)
+    files = {f for f in store.read("t").inputFiles() if "France" in f}
+    store.replace_slices("t", _fact(spark, [("A/B=%", "new"), (None, "new")]), by)
+    store.append("t", _fact(spark, [("A/B=%", "late"), ("France", "late")]), "b1", by)
+    store.append("t", _fact(spark, [("France", "again")]), "b1", by)
+    assert rows() == sorted([("France", "old"), ("France", "late"), ("Côte d'Ivoire", "old"), ("A/B=%", "new"), ("A/B=%", "late"),
+                             (None, "old"), (None, "new")], key=repr)
+    assert files <= set(store.read("t").inputFiles())
+    assert sorted(r["url"] for r in store.read("t", ["France"]).collect()) == ["late", "old"]
+    assert store.read("t", ["Peru"]).count() == 0
+    before = rows()
+    failing = _fact(spark, [("France", "x"), ("Spain", "y")]).withColumn(
+        "url", F.when(F.col("url") == "y", F.raise_error(F.lit("load failed"))).otherwise(F.col("url")))
+    with pytest.raises(PySparkException):
+        store.replace_slices("t", failing, by)
+    assert rows() == before
+    store.replace_slices("t", _fact(spark, [("France", "new")]), by)
+    assert [r["url"] for r in store.read("t", ["France"]).collect()] == ["new"]
+    store.replace("u", _fact(spark, [("France", "old")]))
+    with pytest.raises(ValueError):
+        store.replace_slices("u", _fact(spark, [("France", "new")]), by)
+
+
+def test_a_refresh_writes_only_its_own_countries(spark, tiny_folder):
+    land, settings = Landing(spark, tiny_folder), RunSettings(as_of=dt.date(2027, 1, 1), load_ts=dt.datetime(2027, 1, 2, 7))
+    store = wh.Warehouse(spark, fresh_dir("wh-"), exports.TABLE_COLUMNS)
+    stored = [["2026-12-01", "t", "p", *[None] * 9, country, None] for country in ("France", "Brazil", None)]
+    text = ", ".join(f"{c} string" for c in exports.CITATION_TEXT_COLUMNS)
+    fact = exports.publish_table(store, exports.CITATIONS_TABLE, spark.createDataFrame(stored, text), settings.stamp())
+    untouched = {f for f in fact.inputFiles() if "France" not in f}
+    batch = spark.createDataFrame([["2026-12-02", "t", "new", *[None] * 9, " France", None]], text).withColumn("market", F.lit("m"))
+    done = exports.publish_citations(land, settings, batch.withColumn("date", F.col("date").cast("date")), store)
+    assert {(r["country"], r["platform"]) for r in done.collect()} == {(" France", "new"), ("Brazil", "p"), (None, "p")}
+    assert untouched and untouched <= set(done.inputFiles())
+
+
+def test_prompts_of_other_regions_stay(spark):
+    settings = RunSettings(load_ts=dt.datetime(2027, 1, 2, 7))
+    store = wh.Warehouse(spark, fresh_dir("wh-"), exports.TABLE_COLUMNS)
+    prompts = lambda rows: spark.createDataFrame([(p, "t", None, r, None) for p, r in rows], ", ".join(f"{c} string" for c in exports.PROMPT_COLUMNS))
+    exports.publish_prompts(prompts([("a", "France|Spain"), ("b", "Brazil")]), settings, store)
+    done = exports.publish_prompts(prompts([("c", "spain")]), settings, store)
+    assert {r["prompt"] for r in done.collect()} == {"b", "c"}
+
+
+def test_reloaded_scores_merge_case_variants_and_need_real_dates(spark):
+    columns = exports.TABLE_COLUMNS[exports.SCORES_TABLE]
+    row = dict(market="m", date="2026-12-01", country="France", region="Europe", topic="T", platform="P", is_owned="true",
+               visibility="0.2", share_of_voice="", average_position="", positive_sentiment="0.5", load_date=None)
+    cells = lambda *rows: spark.createDataFrame([tuple((row | r)[c] for c in columns) for r in rows], ", ".join(f"{c} string" for c in columns))
+    got = exports.conform_export(exports.SCORES_TABLE, cells({"asset": "ACME"}, {"asset": "Acme", "visibility": "0.4"})).collect()
+    assert [(r["asset"], r["visibility"], r["share_of_voice"], r["is_owned"]) for r in got] == [("Acme", 0.4, 0.0, True)]
+    with pytest.raises(PySparkException, match="malformed date"):
+        exports.conform_export(exports.SCORES_TABLE, cells({"asset": "A", "date": "not a date"})).collect()
 
 
 def test_tables_reload_from_their_exports(spark):
