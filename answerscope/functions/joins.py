@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts, NULL-key spreading, lazy checks."""
+"""Join helpers: size-checked broadcasts, lookups that spare rows without a key, lazy checks."""
 
 from __future__ import annotations
 
@@ -31,16 +31,18 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> D
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-def spread_null_keys(key: Column, *salt: Column, buckets: int = 4096) -> Column:
-    """A join key that scatters NULL keys over many partitions.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined to a ``lookup`` of unique keys.
 
-    Rows without a key can never match, but a plain hash shuffle sends all of
-    them to one task. The replacement value starts with a control character
-    that real keys never hold, and is derived from row content, so it is the
-    same when a lost task is recomputed.
+    A lookup beyond the broadcast limit needs a shuffle; only rows that have a
+    key take part in it, the others pass by.
     """
-    bucket = F.pmod(F.xxhash64(*salt), F.lit(buckets)).cast("string")
-    return F.coalesce(key, F.concat(F.lit("\u0000"), bucket))
+    if estimated_bytes(lookup) > BROADCAST_BYTE_LIMIT:
+        lookup = staged(lookup, "lookup")
+    if estimated_bytes(lookup) <= BROADCAST_BYTE_LIMIT:
+        return rows.join(F.broadcast(lookup), key, "left")
+    joined = rows.where(F.col(key).isNotNull()).join(lookup, key, "left")
+    return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def require_every_market(df: DataFrame, markets: DataFrame, what: str) -> DataFrame:

@@ -103,6 +103,11 @@ def score_cube(spark: SparkSession, folder: str) -> DataFrame:
     return stored.drop("load_date")
 
 
+def score_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-market counts of the score fact that this run builds and publishes."""
+    return export_plans.score_run_summary(_land(spark, folder), SNAPSHOT, _warehouse(spark))
+
+
 def score_cube_from_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Daily visibility from answers of the leading and owned brands."""
     return score_plans.score_cube_from_answers(_land(spark, folder), SNAPSHOT)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,19 @@ def _text_window(answers: DataFrame, first: dt.date | None, last: dt.date) -> Da
     return answers.where(cond)
 
 
+def without_copies(answers: DataFrame) -> DataFrame:
+    """Each answer once. Only ids are compared: of an answer that landed several
+    times, the copy at the first place in the landed files stays. Rows that were
+    not read from files are compared whole."""
+    try:
+        placed = answers.withColumn("_at", F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index"))
+    except AnalysisException:
+        return answers.distinct()
+    repeated = placed.groupBy("answer_id").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    marked = placed.join(bounded_broadcast(repeated.drop("_n")), "answer_id", "left")
+    return marked.where(F.col("_first").isNull() | (F.col("_at") == F.col("_first"))).select(*answers.columns)
+
+
 def answers_scan(answers: DataFrame, markets: DataFrame, end: dt.date,
                  start: dt.date | None = None, columns: list[str] | None = None,
                  starts: DataFrame | None = None, dedupe: bool = True) -> DataFrame:
@@ -63,15 +77,15 @@ def answers_scan(answers: DataFrame, markets: DataFrame, end: dt.date,
     With ``dedupe`` off, copies stay; the caller removes them after
     narrowing the rows (cheaper than comparing whole answers).
     ``analysis_type`` must be exactly 'visibility'; undated answers fall
-    outside every range. Copies of an answer are identical rows, so a
-    ``distinct`` over the kept fields removes them with a hash aggregate and
-    a map-side combine.
+    outside every range.
     """
     cols = columns or SCAN_COLUMNS
     if "answer_id" not in cols:
         raise ValueError("the scan keeps answer_id: copies are told apart by it")
     raw = answers.where(F.col("analysis_type") == VISIBILITY)
     raw = _text_window(raw, start, end)
+    if dedupe:
+        raw = without_copies(raw)
     flat = _flat(raw).where(F.col("date").isNotNull() & (F.col("date") <= F.lit(end)))
     if start is not None:
         flat = flat.where(F.col("date") >= F.lit(start))
@@ -79,8 +93,7 @@ def answers_scan(answers: DataFrame, markets: DataFrame, end: dt.date,
         if starts is None:
             starts = markets.select("market", iso_day("start_date").alias("_start"))
         flat = flat.join(bounded_broadcast(starts), "market").where(F.col("date") >= F.col("_start")).drop("_start")
-    out = flat.select(*cols)
-    return out.distinct() if dedupe else out
+    return flat.select(*cols)
 
 
 def complete_days(answers: DataFrame, as_of: dt.date, lookback_days: int) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerscope.functions.joins import spread_null_keys
+from answerscope.functions.joins import join_lookup
 from answerscope.functions.text import fold, is_blank, let, strip
 from answerscope.functions.urls import (
     host_key,
@@ -272,25 +272,18 @@ def apply_author_lookups(rows: DataFrame, worklist: DataFrame | None, resolved:
     row's own ``scope`` if the worklist has one. Without a worklist every
     resolved key counts, as when every row is live.
 
-    The lookup side is worklist keys with an author; adaptive execution
-    broadcasts it when small. Rows without a key get a scattered join key so
-    they never pile up in one shuffle partition.
+    The lookup side is worklist keys with an author. Rows that need none are
+    never shuffled for it.
     """
     if worklist is not None:
         resolved = resolved.join(worklist.select(*scope, "site", "key"), ["site", "key"])
     found = resolved.select(F.concat_ws("\u0001", *scope, "site", "key").alias("_jk"), F.col("author").alias("_found"))
-    keyed = with_lookup_key(rows)
     jk = F.when(
         is_blank("author") & F.col("_lk.site").isNotNull(),
         F.concat_ws("\u0001", *scope, F.col("_lk.site"), F.col("_lk.key")),
     )
-    salt = [F.col(c) for c in ("url", "answer_id", "pos", "date", "country", "topic", "platform", "prompt")
-            if c in rows.columns]
-    keyed = keyed.withColumn("_jk", spread_null_keys(jk, *salt))
-    joined = keyed.join(found, "_jk", "left")
-    return joined.withColumn(
-        "author", F.when(is_blank("author") & F.col("_found").isNotNull(), F.col("_found")).otherwise(F.col("author"))
-    ).drop("_jk", "_found", "_lk", "_lk_site", "_lk_key")
+    joined = join_lookup(with_lookup_key(rows).withColumn("_jk", jk), found, "_jk")
+    return joined.withColumn("author", F.coalesce("_found", "author")).drop("_jk", "_found", "_lk", "_lk_site", "_lk_key")
 
 
 SAVED_KEY = ["_day", "_country", "_topic", "_platform", "_url"]
@@ -319,19 +312,21 @@ def restore_saved_authors(rows: DataFrame, stored: DataFrame) -> DataFrame:
     are ordered by author and blank rows by answer and position; extra rows
     stay NULL and unused saved authors are dropped.
 
-    The saved authors are those of Instagram and YouTube rows. Only rows with a
-    blank author are shuffled: together with the pool, by key, where one window
-    numbers both sides and a second, on the same partitioning, pairs them.
+    The saved authors are those of Instagram and YouTube rows. Blank rows whose key
+    has none, and all others, stay where they are. The rest meet the pool by key,
+    where one window numbers both sides and a second, on the same partitioning,
+    pairs them.
     """
-    blank = is_blank("author")
-    keep = rows.where(~blank)
-    targets = rows.where(blank).select(
-        *rows.columns,
-        F.date_format("date", "yyyy-MM-dd").alias("_day"), strip("country").alias("_country"),
-        F.col("topic").alias("_topic"), F.col("platform").alias("_platform"), F.col("url").alias("_url"),
-        F.lit(None).cast("string").alias("_saved"), F.lit(0).alias("_role"),
-    )
     pool = saved_author_pool(stored)
+    keyed = rows.withColumns({
+        "_day": F.date_format("date", "yyyy-MM-dd"), "_country": strip("country"),
+        **{f"_{c}": F.col(c) for c in ("topic", "platform", "url")},
+    }).withColumn("_hash", F.when(is_blank("author"), F.xxhash64(*SAVED_KEY)))
+    saved = pool.select(F.xxhash64(*SAVED_KEY).alias("_hash"), F.lit(True).alias("_known")).distinct()
+    marked = join_lookup(keyed, saved, "_hash").drop("_hash")
+    known = F.coalesce("_known", F.lit(False))
+    keep = marked.where(~known).select(*rows.columns)
+    targets = marked.where(known).drop("_known").withColumns({"_saved": F.lit(None).cast("string"), "_role": F.lit(0)})
     pool_rows = pool.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields],
         *SAVED_KEY, "_saved", F.lit(1).alias("_role"),

@@ -300,6 +300,20 @@ def override_categories(rows: DataFrame, domain_overrides: DataFrame, markets: D
     )
 
 
+def category_file_impact(rows: DataFrame, domain_overrides: DataFrame, markets: DataFrame,
+                         suffix_rules: DataFrame) -> DataFrame:
+    """What each override rule does: the citations of its domain, and those whose
+    category it changes. Rules that nothing cites and blank rules count 0."""
+    before = override_categories(rows, domain_overrides.limit(0), markets, suffix_rules, fill_domain=False)
+    cited = before.groupBy("market", host_rule_key("domain").alias("domain_key"), "category").agg(F.count(F.lit(1)).alias("_n"))
+    rules = domain_override_map(domain_overrides).withColumn("category", category_label("category"))
+    changed = F.col("rule.category").isNotNull() & ~F.col("rule.category").eqNullSafe(F.col("cited.category"))
+    joined = rules.alias("rule").join(cited.alias("cited"), ["market", "domain_key"], "left")
+    return joined.groupBy("market", "domain_key", "rule.category").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("citations"),
+        F.coalesce(F.sum(F.when(changed, F.col("_n"))), F.lit(0)).alias("relabelled"))
+
+
 def enrich_citations(exploded: DataFrame, markets: DataFrame, region_map: DataFrame,
                      suffix_rules: DataFrame) -> DataFrame:
     """Domain, owned-or-labelled category, author parsed from the URL,

@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from answerscope.functions.text import is_blank, iso_day, strip, strict_iso_day
@@ -17,7 +17,7 @@ from answerscope.operators.refresh import refresh_watermark
 from answerscope.operators.scores import SCORE_COLUMNS, collapse_case_variants
 from answerscope.operators.storage import conform_boolean, conform_stored_citations
 from answerscope.plans.citations import OUTPUT_COLUMNS, citation_incremental_refresh, late_citations
-from answerscope.plans.scores import score_cube
+from answerscope.plans.scores import build_cube, score_cube
 from answerscope.session import staged
 from answerscope.settings import RunSettings
 from answerscope.sources.tables import CITATION_TEXT_COLUMNS, Landing
@@ -133,6 +133,32 @@ def _summary(spark, tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def score_run_summary(land: Landing, settings: RunSettings, warehouse: Warehouse) -> DataFrame:
+    """Build and publish the score fact; return each market's counts.
+
+    ``assets`` are its selected brands, ``series_rows`` their report rows,
+    ``filled_rows`` the zero-filled cells, ``sentiment_rows`` those with a sentiment and ``rows``
+    what is left after collapsing, from ``first_date`` to ``last_date``. The
+    written rows are counted while they are written.
+    """
+    cube = build_cube(land, settings)
+    markets = [r["market"] for r in land.markets.select("market").collect()]
+    written, own = Observation("score fact"), lambda m, c: F.when(F.col("market") == m, F.col(c))
+    counts = [metric(own(m, "date")).alias(f"{name} {i}") for i, m in enumerate(markets)
+              for name, metric in (("rows", F.count), ("first", F.min), ("last", F.max))]
+    publish_table(warehouse, SCORES_TABLE, cube.rows().observe(written, *counts), settings.stamp())
+    rows = land.spark.createDataFrame(
+        [(m, *(written.get[f"{name} {i}"] for name in ("rows", "first", "last"))) for i, m in enumerate(markets)],
+        "market string, rows bigint, first_date date, last_date date")
+    assets = cube.brands.groupBy("market").agg(F.count(F.lit(1)).alias("assets"))
+    slices = cube.slices.groupBy("market").agg(
+        F.sum("series_rows").alias("series_rows"), F.count_if("observed").alias("_slices"),
+        F.coalesce(F.sum(F.when(F.col("observed"), F.size("sentiments"))), F.lit(0)).alias("sentiment_rows"))
+    return rows.join(assets, "market").join(slices, "market").select(
+        "market", "assets", "series_rows", (F.col("_slices") * F.col("assets")).alias("filled_rows"), "sentiment_rows",
+        "rows", "first_date", "last_date")
+
+
 def publish_citations(land: Landing, settings: RunSettings, batch: DataFrame, warehouse: Warehouse,
                       refreshed: bool = False) -> DataFrame:
     """Merge a citation build into the stored fact.
