@@ -1,167 +1,97 @@
 """Sources interleaved to target weights by a proportionally fair (Pfair) schedule.
 
-Each source's rows form blocks. With share w of a period of T blocks, block j of
-a source is released at floor(jT/w) and due at ceil((j+1)T/w); serving released
-blocks by earliest deadline keeps every source within one block of its target at
-all times. Shares are whole numbers, so the schedule repeats after T blocks: one
-period is worked out once and every row finds its own place by arithmetic.
-
-Among very many sources each has a small share. Their blocks are then sorted by
-deadline, with each source's deadlines shifted by a fraction of a block of its own
-so that equal sources take turns.
+Each source's rows form blocks. Ideally all sources are served at once, each at a
+rate in proportion to its weight, and when one is used up the others share its part.
+That ideal gives every block a window: it may start once the ideal has begun to
+serve it, and is due when the ideal has finished it. Serving the released block of
+the earliest deadline keeps every source less than one block from the ideal, from the
+first slot to the last.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from answerscope.llm.numbering import numbered
 
 BLOCK_ROWS = 16
-PERIOD = 1000
-# Up to so many sources get whole shares of a period; more are sorted by deadline.
-PERIOD_SOURCES = 64
-# Blocks of a source that one row stands for until they are dealt out, and ranges of deadlines sorted apart.
-CHUNK = 1024
-RANGES = 256
-
-_SCHEDULE = T.StructType([
-    T.StructField("__source", T.IntegerType()),
-    T.StructField("__first", T.LongType()),
-    T.StructField("__end", T.LongType()),
-    T.StructField("__share", T.LongType()),
-    T.StructField("__slot", T.LongType()),
-    T.StructField("__period", T.LongType()),
-    T.StructField("__offsets", T.ArrayType(T.LongType())),
-])
-
-
-def tempered_shares(sizes: list[int], exponent: float = 0.5, period: int = PERIOD) -> list[int]:
-    """Blocks per period of each source, in proportion to size ** exponent, at least one."""
-    weights = [max(n, 1) ** exponent for n in sizes]
-    return [max(1, round(period * w / sum(weights))) for w in weights]
-
-
-def one_period(shares: dict[int, int]) -> list[int]:
-    """The source served in each slot of a period: earliest deadline among released blocks."""
-    total, order = sum(shares.values()), []
-    waiting = [(0, s, 0) for s in shares]
-    ready: list[tuple[int, int, int]] = []
-    heapq.heapify(waiting)
-    for now in range(total):
-        while waiting and waiting[0][0] <= now:
-            _, s, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * total // shares[s]), s, j))
-        _, s, j = heapq.heappop(ready)
-        order.append(s)
-        if j + 1 < shares[s]:
-            heapq.heappush(waiting, ((j + 1) * total // shares[s], s, j + 1))
-    return order
-
-
-def schedule(blocks: dict[int, int], shares: dict[int, int]) -> list[tuple]:
-    """Runs of the schedule until every source is used up.
-
-    When a source ends, the others go on in proportion to their own shares. A
-    run says where blocks ``first`` to ``end`` of a source go: block
-    first + q * share + r takes slot + q * period + offsets[r].
-    """
-    runs, slot, done = [], 0, dict.fromkeys(blocks, 0)
-    while active := [s for s in blocks if done[s] < blocks[s]]:
-        order = one_period({s: shares[s] for s in active})
-        periods = min((blocks[s] - done[s]) // shares[s] for s in active)
-        if not periods:  # a source ends within this period: stop at its last block
-            left = {s: blocks[s] - done[s] for s in active}
-            for end, s in enumerate(order, 1):
-                left[s] -= 1
-                if not left[s]:
-                    break
-            order, periods = order[:end], 1
-        places: dict[int, list[int]] = {s: [] for s in active}
-        for place, s in enumerate(order):
-            places[s].append(place)
-        for s, offsets in places.items():
-            if offsets:
-                end = done[s] + periods * len(offsets)
-                runs.append((s, done[s], end, len(offsets), slot, len(order), offsets))
-                done[s] = end
-        slot += periods * len(order)
-    return runs
-
-
-def _by_deadline(docs: DataFrame, id_col: str, source_col: str, block_rows: int) -> DataFrame:
-    """``mix_sources`` for any number of sources, each with the square root of its size as weight."""
-    source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    phase = F.pmod(F.xxhash64("__source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    blocks = (
-        docs.groupBy(source.alias("__source")).agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn("__last", F.expr(f"(__n - 1) div {block_rows}"))
-        .withColumn("__chunk", F.explode(F.expr(f"sequence(0L, __last div {CHUNK})")))
-        .repartition("__source", "__chunk")
-        .withColumn("block", F.explode(F.expr(f"sequence(__chunk * {CHUNK}, least(__last, __chunk * {CHUNK} + {CHUNK - 1}))")))
-        .select("__source", "block", ((F.col("block") + phase) / F.sqrt("__n")).alias("__due"), F.lit(0).alias("__all"))
-    )
-    steps = [i / RANGES for i in range(1, RANGES)]
-    bounds = blocks.agg(F.percentile_approx("__due", steps)).first()[0] or []
-    reached = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("__due")))
-    slots = numbered(blocks, "__all", ["__due", "__source", "block"], "slot", block=reached).drop("__all", "__due")
-    rows = numbered(docs.drop("block", "slot").withColumn("__source", source), "__source", [id_col], "__row")
-    return (
-        rows.withColumn("block", F.expr(f"__row div {block_rows}")).join(slots, ["__source", "block"])
-        .withColumn("position", F.col("slot") * block_rows + F.col("__row") % block_rows)
-        .drop("__source", "__row")
-    )
-
-
-def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None, id_col: str = "doc_id",
-                source_col: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
+# Blocks grow with the table, so that about so many are scheduled however many rows there are.
+BLOCKS = 1 << 20
+# Slots by which rounding may move the begin or end of a window.
+ROUNDING = 1e-6
+
+
+def fluid_slots(blocks: np.ndarray, weights: np.ndarray, served: np.ndarray) -> np.ndarray:
+    """Slots after which the ideal has served a source of weight 1 ``served`` blocks,
+    were it never used up. Source s has ``blocks[s]`` blocks and then takes no part."""
+    ends = blocks / weights
+    order = np.argsort(ends)
+    ended = np.r_[0, np.cumsum(blocks[order])]
+    active = np.r_[np.cumsum(weights[order][::-1])[::-1], 0]
+    at = np.searchsorted(ends[order], served)
+    return ended[at] + served * active[at]
+
+
+def schedule(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Source and number of the block in each slot."""
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    block = np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    release = np.floor(fluid_slots(blocks, weights, block / weights[source]) + ROUNDING)
+    due = np.ceil(fluid_slots(blocks, weights, (block + 1) / weights[source]) - ROUNDING)
+    waiting = np.lexsort((due, release))
+    jobs = list(zip(release[waiting].tolist(), due[waiting].tolist(), waiting.tolist()))
+    ready: list[tuple[float, int]] = []
+    slots, at = np.empty(len(jobs), np.int64), 0
+    for now in range(len(jobs)):
+        while at < len(jobs) and (jobs[at][0] <= now or not ready):
+            heapq.heappush(ready, jobs[at][1:])
+            at += 1
+        slots[now] = heapq.heappop(ready)[1]
+    return source[slots], block[slots]
+
+
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id",
+                source_col: str = "source", block_rows: int | None = None) -> DataFrame:
     """Add ``block``, ``slot`` and ``position`` to every row; ordered by position, sources follow their weights.
 
-    ``weights`` gives blocks per period by source. Without it they follow the
-    square root of the source sizes, which lifts small sources, and rows
-    without a source count as one more source. Given weights leave the sources
-    that they do not name to be mixed as one source of weight 1. All rows
-    stay: once a source is used up, the others keep their proportions. An
-    empty table gives an empty result. Input columns with the names of results
-    are replaced.
+    Without ``weights`` each source has the square root of its size as weight, which
+    lifts small sources, and rows without a source count as one more source. Given
+    weights leave the sources that they do not name to be mixed as one source of
+    weight 1. All rows stay: once a source is used up, the others keep their
+    proportions. An empty table gives an empty result. Input columns with the names
+    of results are replaced.
+
+    A block has ``block_rows`` rows, by default ``BLOCK_ROWS`` or what keeps their number
+    near ``BLOCKS``. One count for each source, but no row, passes through the driver.
     """
-    spark = docs.sparkSession
-    sizes = docs.groupBy(F.col(source_col).alias("name")).agg(F.count(F.lit(1)).alias("n"))
-    listed = sizes.where(F.col("name").isNotNull())
+    named = F.col(source_col).cast("string")
     if weights is not None:
-        listed = listed.where(F.col("name").isin(list(weights)))
-    named = {r["name"]: r["n"] for r in listed.orderBy(F.desc("n"), "name").limit(
-        PERIOD_SOURCES + 1 if weights is None else len(weights)).collect()}
-    if weights is None and len(named) > PERIOD_SOURCES:
-        return _by_deadline(docs, id_col, source_col, block_rows)
-    names = list(named)
-    rest = sizes.where(F.col("name").isNull() | ~F.col("name").isin(names)).agg(F.sum("n")).first()[0] or 0
-    counts = [*named.values(), rest]
-    shares = tempered_shares(counts) if weights is None else [*(weights[n] for n in names), 1]
-    runs = schedule({s: -(-n // block_rows) for s, n in enumerate(counts)}, dict(enumerate(shares)))
-
-    number = F.lit(len(names))
-    if names:
-        known = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*map(F.lit, range(len(names)))))
-        number = F.coalesce(F.try_element_at(known, F.col(source_col)), number)
-    rows = numbered(docs.withColumn("__source", number.cast("int")), "__source", [id_col], "__row")
-    rows = rows.withColumn("block", F.expr(f"__row div {block_rows}"))
-    # At most one run for each pair of named sources, so the table stays small.
-    placed = rows.join(
-        F.broadcast(spark.createDataFrame(runs, _SCHEDULE)).withColumnRenamed("__source", "__of"),
-        (F.col("__source") == F.col("__of")) & (F.col("block") >= F.col("__first")) & (F.col("block") < F.col("__end")),
-    )
-    slot = F.expr("__slot + ((block - __first) div __share) * __period"
-                  " + __offsets[cast((block - __first) % __share as int)]")
-    return (
-        placed.withColumn("slot", slot)
-        .withColumn("position", F.col("slot") * block_rows + F.col("__row") % block_rows)
-        .drop("__source", "__of", "__row", *_SCHEDULE.names)
+        named = F.when(named.isin(list(weights)), named)
+    key = F.coalesce(F.concat(F.lit("="), named), F.lit(""))
+    rows = docs.drop("block", "slot", "position").withColumn("__source", key)
+    counts = rows.groupBy("__source").agg(F.count(F.lit(1)).alias("n")).orderBy("__source").collect()
+    names, sizes = [r["__source"] for r in counts], np.array([r["n"] for r in counts], np.int64)
+    if block_rows is None:
+        block_rows = max(BLOCK_ROWS, -(-int(sizes.sum()) // BLOCKS))
+    shares = np.sqrt(sizes) if weights is None else np.array([float(weights.get(n[1:], 1)) if n else 1.0 for n in names])
+    source, block = schedule(-(-sizes // block_rows), shares)
+
+    spark = docs.sparkSession
+    slots = spark.createDataFrame(pd.DataFrame({"__number": source, "block": block, "slot": np.arange(len(source))}),
+                                  "__number long, block long, slot long")
+    numbers = spark.createDataFrame([*zip(names, range(len(names)))], "__source string, __number long")
+    # Both tables are bounded: one row for each source, and about BLOCKS more blocks than sources.
+    placed = (
+        numbered(rows, "__source", [id_col], "__row").withColumn("block", F.expr(f"__row div {block_rows}"))
+        .join(F.broadcast(numbers), "__source").join(F.broadcast(slots), ["__number", "block"])
     )
+    return placed.withColumn("position", F.col("slot") * block_rows + F.col("__row") % block_rows).select(
+        *(c for c in docs.columns if c not in ("block", "slot", "position")), "block", "slot", "position")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """De-duplication, leaks, neighbours, mixing and sharding against plain versions on small made-up rows."""
 
 import random
+import tempfile
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import xxhash
 import corpus_pipeline
 from answerscope.llm import decontamination, hamming, mixing, neighbours, repeats, sharding, simhash
 from answerscope.llm.components import connected_components
+from answerscope.session import staged
 
 TEXT = "doc_id long, text string, source string, slot string"
 
@@ -196,12 +198,33 @@ def test_balanced_parts_keep_clusters_together():
     assert np.mean([np.bincount(part[i:i + 100]).max() for i in range(0, 800, 100)]) > 90
 
 
-def test_no_source_is_a_block_off_its_target():
-    shares = {0: 7, 1: 3, 2: 1, 3: 5}
-    order, total = mixing.one_period(shares), sum(shares.values())
-    for source, share in shares.items():
-        for slots in range(1, total + 1):
-            assert abs(order[:slots].count(source) - slots * share / total) < 1
+def _served_ideally(blocks, weights, slots):
+    """Blocks of each source after some slots if all were served at once."""
+    served, left = [0.0] * len(blocks), float(slots)
+    while left > 1e-9:
+        active = [s for s, n in enumerate(blocks) if n - served[s] > 1e-9]
+        total = sum(weights[s] for s in active)
+        step = min([left, *((blocks[s] - served[s]) * total / weights[s] for s in active)])
+        for s in active:
+            served[s] += step * weights[s] / total
+        left -= step
+    return served
+
+
+def test_no_source_is_ever_a_block_from_its_share():
+    rng = random.Random(6)
+    for sources in (1, 2, 5, 9, 90):
+        blocks = np.array([rng.choice([1, 3, 20, 150]) for _ in range(sources)])
+        weights = np.array([rng.choice([1.0, 1.0, 2.5, 0.01, 7.3]) for _ in range(sources)])
+        source, block = mixing.schedule(blocks, weights)
+        served = [0] * sources
+        for slots, (s, number) in enumerate(zip(source.tolist(), block.tolist()), 1):
+            assert number == served[s]
+            served[s] += 1
+            if sources < 90 or slots % 10 == 0:
+                ideal = _served_ideally(blocks, weights, slots)
+                assert all(abs(a - b) < 1 + 1e-6 for a, b in zip(served, ideal)), (sources, slots)
+        assert served == blocks.tolist()
 
 
 def test_the_mix_holds_every_row_once(spark):
@@ -222,13 +245,13 @@ def test_each_of_many_sources_follows_its_own_weight(spark):
     assert len(mixed) == len({r["position"] for r in mixed}) == len(rows)
     order = list(dict.fromkeys((r["slot"], r["source"]) for r in mixed))
     assert [slot for slot, _ in order] == list(range(len(order)))
-    weights = {s: n ** 0.5 for s, n in sizes.items()}
-    total = sum(weights.values())
-    served = dict.fromkeys(sizes, 0)
-    # Until the smallest source is used up, after 10 blocks.
-    for slots, (_, source) in enumerate(order[:int(9 * total / weights["s0"])], 1):
+    names, served = list(sizes), dict.fromkeys(sizes, 0)
+    blocks, weights = [-(-n // 4) for n in sizes.values()], [n ** 0.5 for n in sizes.values()]
+    for slots, (_, source) in enumerate(order, 1):
         served[source] += 1
-        assert all(abs(served[s] - slots * w / total) < 2 for s, w in weights.items())
+        if slots % 100 == 0:
+            ideal = _served_ideally(blocks, weights, slots)
+            assert all(abs(served[s] - ideal[i]) < 1 + 1e-6 for i, s in enumerate(names))
 
 
 def test_shards_are_even_gapless_and_grow_into_the_new_one(spark):
@@ -256,14 +279,40 @@ def test_shards_follow_weights(spark):
 def test_the_first_slots_of_a_shard_follow_the_mix(spark):
     rows = [(i, f"text {i}", "small" if i % 17 == 0 else "large", None) for i in range(17_000)]
     docs = spark.createDataFrame(rows, TEXT)
-    mixed = corpus_pipeline.mix(spark, docs, "")
-    place = {r["doc_id"]: r["position"] for r in mixed.collect()}
+    mixed = staged(corpus_pipeline.mix(spark, docs, ""), "mixed")
+    place = {r["doc_id"]: r["position"] for r in mixing.mix_sources(docs).collect()}
     shards = {}
     for r in corpus_pipeline.shard(spark, mixed, "").collect():
-        shards.setdefault(r["shard"], []).append((r["slot"], place[r["doc_id"]], r["source"]))
+        shards.setdefault(r["shard"], []).append((r["slot_"], place[r["doc_id"]], r["source"]))
     for found in map(sorted, shards.values()):
         assert [s for s, *_ in found] == list(range(len(found)))
         assert [p for _, p, _ in found] == sorted(p for _, p, _ in found)
     # 1,000 and 16,000 rows have weights of 1 to 4: a fifth of the first slots, not a seventeenth.
     head = [source for found in shards.values() for _, _, source in sorted(found)[:100]]
     assert 0.17 < head.count("small") / len(head) < 0.23
+
+
+def test_the_pipeline_keeps_clean_documents_with_all_their_columns(spark):
+    rng = random.Random(7)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    # Made up: "zorkface" stands for an insult; names of other columns are those of the operators' results.
+    item = prose(20)
+    texts = {i: prose(60) for i in range(60)} | {i: f"you are a zorkface {prose(8)}" for i in range(60, 100)}
+    texts |= {100: texts[0], 101: f"{prose(30)} {item} {prose(30)}", 102: None, 103: ""}
+    own = ["score", "predicted", "block", "slot", "position", "shard", "size"]
+    docs = spark.createDataFrame(
+        [(i, text, None if i % 9 == 0 else f"s{i % 3}", *(None if i % 5 == 0 else f"{c} {i}" for c in own)) for i, text in texts.items()],
+        "doc_id long, text string, source string, " + ", ".join(f"{c} string" for c in own))
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, int(60 <= i < 100)) for i in range(100)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, folder)
+    assert found.columns[:len(docs.columns)] == docs.columns
+    kept = {r["doc_id"]: tuple(r[c] for c in docs.columns) for r in found.collect()}
+    assert kept == {r["doc_id"]: tuple(r) for r in docs.collect() if r["doc_id"] in kept}
+    assert set(kept) == set(range(60)) | {102}
+    empty = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        empty = staged(stage(spark, empty, folder), "empty")
+        assert empty.columns[:len(docs.columns)] == docs.columns and empty.count() == 0
