@@ -1,9 +1,9 @@
 """Benchmark items found in training documents, also when paraphrased or edited.
 
-Word trigrams of the items seed the search, all of them: an edited copy may keep
-only its most common ones. Where the document around a seed holds enough of the
-item's words, the item is aligned to it by Smith-Waterman on words, and the score
-decides.
+Rare word trigrams of the items seed the search: those that few items share, and the
+rarer half of each item's trigrams in any case, since an edited copy keeps only some.
+Where the document around a seed holds enough of the item's words, the item is aligned
+to it by Smith-Waterman on words, and the score decides.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 # Share of an item's words that a copy must still hold, as an alignment score.
 MIN_SCORE = 0.5
+# But at least so many words, or the whole of a shorter item: fewer are an ordinary phrase.
+MIN_WORDS = 8
 SEED_WORDS = 3
+# A trigram of more items than this is common.
+RARE_ITEMS = 20
 # Alignment: a matching word counts 1, a replaced, missing or added one costs this.
 EDIT_COST = 0.25
 # Items searched in one pass over the documents; more items take more passes.
@@ -32,6 +36,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8").translate(_PLAIN).split()
 
 
+def least_score(words: int) -> float:
+    """The score from which a text holds an item of so many words."""
+    return max(MIN_SCORE, min(1.0, MIN_WORDS / max(words, 1)))
+
+
 def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Best local alignment score of each row of ``items`` with the same row of ``windows``.
 
@@ -69,9 +78,25 @@ class Items:
         self.codes = np.concatenate(codes) if codes else np.zeros(0, np.int64)
         self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         self.place = np.concatenate([np.arange(len(c)) for c in codes]) if codes else self.codes
+        self.whole: dict[bytes, list[int]] = {}
+        for item, words in enumerate(self.words):
+            if 0 < len(words) < SEED_WORDS:
+                self.whole.setdefault(words.tobytes(), []).append(item)
         order = np.argsort(self.codes, kind="stable")
+        order = order[self._rare()[order]]
         self.codes, self.item, self.place = self.codes[order], self.item[order], self.place[order]
 
+    def _rare(self) -> np.ndarray:
+        """Which trigrams of the items are seeds."""
+        held, which = np.unique(self.codes, return_inverse=True)
+        pairs = np.unique(np.stack([which, self.item]), axis=1)
+        items = np.bincount(pairs[0], minlength=len(held))[which]
+        by = np.lexsort((items, self.item))
+        size = np.bincount(self.item, minlength=len(self.words))
+        rank = np.empty(len(by), np.int64)
+        rank[by] = np.arange(len(by)) - (np.cumsum(size) - size)[self.item[by]]
+        return (items <= RARE_ITEMS) | (2 * rank < size[self.item])
+
     def trigrams(self, words: np.ndarray) -> np.ndarray:
         """One number for each three words in a row; -1 if the items lack one of them."""
         n, size = max(0, len(words) - SEED_WORDS + 1), len(self.number)
@@ -120,17 +145,19 @@ class Items:
                     stretch[row, :len(words)] = words
                 for (owner, item, _), score in zip(part, align(items, stretch).tolist()):
                     score /= len(self.words[item])
-                    if score >= MIN_SCORE and score > out[owner].get(item, 0):
+                    if score >= least_score(len(self.words[item])) and score > out[owner].get(item, 0):
                         out[owner][item] = score
 
         for owner, text in enumerate(texts):
             words = self.read(text)
+            if len(words) < SEED_WORDS:
+                out[owner] = dict.fromkeys(self.whole.get(words.tobytes(), ()), 1.0)
             for item, first, end in self.windows(words):
                 # No alignment scores more than the item's words that occur in the stretch.
                 present[words[first:end]] = True
                 shared = np.count_nonzero(present[self.words[item]])
                 present[words[first:end]] = False
-                if shared >= MIN_SCORE * len(self.words[item]):
+                if shared >= least_score(len(self.words[item])) * len(self.words[item]):
                     tasks.append((owner, item, words[first:end]))
                     cells += (end - first) * len(self.words[item])
             if cells > CELLS:
@@ -169,9 +196,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row for each document and benchmark item that it holds: ids and ``score``.
 
-    The score is 1 for a whole copy; 0.5 is the least. Null and empty texts
-    hold nothing, and items of fewer than three words are never found. Repeated
-    documents or items give repeated rows. Other columns are ignored.
+    The score is 1 for a whole copy; half of a long item is enough, but eight words at
+    least, or all of a shorter item. Items of one or two words are only found in
+    documents that hold nothing else. Null and empty texts and items hold nothing.
+    Repeated documents or items give repeated rows. Other columns are ignored.
     """
     spark = docs.sparkSession
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), items.schema[item_id].dataType
@@ -185,7 +213,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id",
                item_text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
+    """``docs`` without the documents that hold a benchmark item, found as by ``find_leaks``.
+
+    Null and empty texts stay, as do all columns.
+    """
     clean = docs
     for searcher, _ in _passes(items, item_id, item_text):
         clean = clean.where(F.size(_found(F.col(text_col), searcher)) == 0)

@@ -145,6 +145,23 @@ def test_edited_copies_of_items_are_found(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_ordinary_phrases_are_no_leaks():
+    texts = ["How many people live in Paris?", "forty two", "What is the name of the first day after the longest night?"]
+    items = decontamination.Items(texts)
+    found = items.search(["I wonder how many people came to the party.", "He was forty two years old.", "Forty two!", "Forty",
+                          "Tell me: how many people live in Paris", "what is the name of the first man", texts[2] + " Monday.", None])
+    assert [set(f) for f in found] == [set(), set(), {1}, set(), {0}, set(), {2}, set()]
+
+
+def test_a_trigram_of_many_items_is_no_seed():
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    texts = ["what is the " + " ".join(word() for _ in range(12)) for _ in range(2000)]
+    items = decontamination.Items(texts)
+    assert items.windows(items.read("what is the matter " * 600)) == []
+    assert items.search(["what is the matter " * 50 + texts[7]]) == [{7: 1.0}]
+
+
 @pytest.mark.parametrize("length, step", [(40, 4), (30, 4), (30, 0)])
 def test_copies_with_a_quarter_to_a_third_of_the_words_changed_are_found(spark, length, step):
     """Every fourth word is changed, or (step 0) a third of the words in random places."""
