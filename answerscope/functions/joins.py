@@ -31,15 +31,14 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> D
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, source: DataFrame) -> DataFrame:
     """``rows`` left-joined to a ``lookup`` of unique keys.
 
-    A lookup beyond the broadcast limit needs a shuffle; only rows that have a
-    key take part in it, the others pass by.
+    The lookup is broadcast if ``source``, the table that it is a part of, is small
+    enough. Otherwise it needs a shuffle; only rows that have a key take part in
+    it, the others pass by.
     """
-    if estimated_bytes(lookup) > BROADCAST_BYTE_LIMIT:
-        lookup = staged(lookup, "lookup")
-    if estimated_bytes(lookup) <= BROADCAST_BYTE_LIMIT:
+    if estimated_bytes(source) <= BROADCAST_BYTE_LIMIT:
         return rows.join(F.broadcast(lookup), key, "left")
     joined = rows.where(F.col(key).isNotNull()).join(lookup, key, "left")
     return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)

@@ -275,14 +275,15 @@ def apply_author_lookups(rows: DataFrame, worklist: DataFrame | None, resolved:
     The lookup side is worklist keys with an author. Rows that need none are
     never shuffled for it.
     """
+    due = resolved
     if worklist is not None:
-        resolved = resolved.join(worklist.select(*scope, "site", "key"), ["site", "key"])
-    found = resolved.select(F.concat_ws("\u0001", *scope, "site", "key").alias("_jk"), F.col("author").alias("_found"))
+        due = resolved.join(worklist.select(*scope, "site", "key"), ["site", "key"])
+    found = due.select(F.concat_ws("\u0001", *scope, "site", "key").alias("_jk"), F.col("author").alias("_found"))
     jk = F.when(
         is_blank("author") & F.col("_lk.site").isNotNull(),
         F.concat_ws("\u0001", *scope, F.col("_lk.site"), F.col("_lk.key")),
     )
-    joined = join_lookup(with_lookup_key(rows).withColumn("_jk", jk), found, "_jk")
+    joined = join_lookup(with_lookup_key(rows).withColumn("_jk", jk), found, "_jk", resolved)
     return joined.withColumn("author", F.coalesce("_found", "author")).drop("_jk", "_found", "_lk", "_lk_site", "_lk_key")
 
 
@@ -323,7 +324,7 @@ def restore_saved_authors(rows: DataFrame, stored: DataFrame) -> DataFrame:
         **{f"_{c}": F.col(c) for c in ("topic", "platform", "url")},
     }).withColumn("_hash", F.when(is_blank("author"), F.xxhash64(*SAVED_KEY)))
     saved = pool.select(F.xxhash64(*SAVED_KEY).alias("_hash"), F.lit(True).alias("_known")).distinct()
-    marked = join_lookup(keyed, saved, "_hash").drop("_hash")
+    marked = join_lookup(keyed, saved, "_hash", saved).drop("_hash")
     known = F.coalesce("_known", F.lit(False))
     keep = marked.where(~known).select(*rows.columns)
     targets = marked.where(known).drop("_known").withColumns({"_saved": F.lit(None).cast("string"), "_role": F.lit(0)})
