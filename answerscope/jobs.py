@@ -24,9 +24,11 @@ from answerscope.operators import brands as brand_ops
 from answerscope.operators import citations as citation_ops
 from answerscope.operators import competition as rival_ops
 from answerscope.operators import dimensions as dim_ops
+from answerscope.operators import drivers as driver_ops
 from answerscope.operators import geography as geo_ops
 from answerscope.operators import merges as merge_ops
 from answerscope.operators import metrics as metric_ops
+from answerscope.operators import monitoring as monitor_ops
 from answerscope.operators import ranking as rank_ops
 from answerscope.operators import refresh as refresh_ops
 from answerscope.operators import reports as report_ops
@@ -520,6 +522,57 @@ def visibility_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return rival_ops.visibility_reconciliation(land.visibility_daily, answers, land.markets, SNAPSHOT.scan_end())
 
 
+# ------------------------------------------------------------ changes and causes
+
+def delivery_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a platform delivered far fewer answers than usual."""
+    answers = _scan(_land(spark, folder), ["answer_id", "market", "platform", "date"])
+    return monitor_ops.delivery_gap_audit(answers, SNAPSHOT.scan_end())
+
+
+def answer_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How steadily assistants name the same brands when asked again."""
+    land = _land(spark, folder)
+    answers = _scan(land, ["answer_id", "market", "date", "platform", "prompt", "country", "mentions"])
+    return monitor_ops.answer_stability(answers, land.markets)
+
+
+def source_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Domains that each platform newly cites, keeps and drops from month to month."""
+    land = _land(spark, folder)
+    cited = citation_ops.with_registrable_domain(_hosts(land), land.suffix_rules, "hostname")
+    return monitor_ops.source_turnover(cited, SNAPSHOT.scan_end())
+
+
+def mention_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which domains, platforms, topics and countries go with answers that name us."""
+    land = _land(spark, folder)
+    return driver_ops.mention_drivers(_scan(land), land.markets, land.suffix_rules)
+
+
+def cited_creators(spark: SparkSession, folder: str) -> DataFrame:
+    """Cited social accounts and how often their answers name us."""
+    land = _land(spark, folder)
+    return report_ops.cited_creators(citation_plans.citation_rows(land, SNAPSHOT),
+                                     _scan(land, ["answer_id", "market", "mentions"]), land.markets)
+
+
+def monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Our visibility and rank beside our share of the citations, month by month."""
+    land = _land(spark, folder)
+    return report_ops.monthly_scorecard(score_plans.score_cube(land, SNAPSHOT),
+                                        citation_plans.citation_fact(land, SNAPSHOT), land.markets)
+
+
+def citation_rebuild_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What a full rebuild would keep, lose and add in the stored citations; nothing is published."""
+    land = _land(spark, folder)
+    stored = geo_ops.upgrade_geography(land.stored_citations, land.region_map).drop("load_date")
+    stored = stored.withColumn("date", iso_day("date"))
+    batch = staged(citation_plans.citation_fact(land, SNAPSHOT), "citation-build").drop("market")
+    return merge_ops.rebuild_preview(stored, merge_ops.replace_country_slices(stored, batch))
+
+
 # ------------------------------------------------------------ dimensions and merges
 
 def prompts_scan(spark: SparkSession, folder: str) -> DataFrame:
