@@ -34,6 +34,14 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def compiled_only(spark):
+    """Fail where generated code doesn't compile, rather than go on slowly without it."""
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    yield
+    spark.conf.unset("spark.sql.codegen.fallback")
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return os.path.join(data_dir(), "sf0.01")

@@ -42,3 +42,7 @@ def test_score_cube_reads_each_report_once(spark, tiny_folder, monkeypatch):
     rows = scores.score_cube(Landing(spark, tiny_folder), jobs.SNAPSHOT)
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert sum(scans) == 1 and "visibility_daily" not in plan
+
+
+def test_gap_report_compiles(spark, tiny_folder, compiled_only):
+    assert jobs.source_gap_report(spark, tiny_folder).count() > 0
