@@ -46,3 +46,9 @@ def test_score_cube_reads_each_report_once(spark, tiny_folder, monkeypatch):
 
 def test_gap_report_compiles(spark, tiny_folder, compiled_only):
     assert jobs.source_gap_report(spark, tiny_folder).count() > 0
+
+
+def test_file_impact_compiles(spark, tiny_folder, compiled_only):
+    land = Landing(spark, tiny_folder)
+    impact = co.category_file_impact(jobs._enriched(land), land.domain_overrides, land.markets, land.suffix_rules)
+    assert impact.agg({"citations": "sum"}).first()[0] > 0
