@@ -46,6 +46,20 @@ def test_unknown_table_and_column_order_are_rejected(spark):
         store.replace("t", df.select("v", "k"))
 
 
+def test_csv_parts_are_bounded_and_stay_in_order(spark, monkeypatch):
+    monkeypatch.setattr(wh, "ROWS_PER_TEXT_FILE", 4)
+    path = os.path.join(fresh_dir("csv-"), "out")
+    wh.write_csv(spark.range(10).coalesce(1).selectExpr("string(id) id"), path, ["id"])
+    parts = [open(os.path.join(path, name)).read().split() for name in sorted(os.listdir(path)) if name.endswith(".csv")]
+    assert parts == [["id", *"0123"], ["id", *"4567"], ["id", *"89"]]
+
+
+def test_compressed_csv_reads_back(spark):
+    path = os.path.join(fresh_dir("csv-"), "out")
+    wh.write_csv(spark.sql("select 'a\\nb' x, ' c' y"), path, ["x", "y"], compression="gzip")
+    assert [tuple(r) for r in wh.read_csv(spark, path, ["x", "y"]).collect()] == [("a\nb", " c")]
+
+
 def test_csv_round_trip_is_lossless(spark):
     # Cell values made up to exercise quoting, padding, newlines and Unicode.
     values = ["plain", "a,b", 'say "hi"', "line1\nline2", "  padded  ", "Ünïcødé ß", "", None, "\t"]
