@@ -2,6 +2,7 @@
 of how the input is partitioned."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from answerscope import jobs
 from answerscope.operators import citations as co
@@ -52,3 +53,11 @@ def test_file_impact_compiles(spark, tiny_folder, compiled_only):
     land = Landing(spark, tiny_folder)
     impact = co.category_file_impact(jobs._enriched(land), land.domain_overrides, land.markets, land.suffix_rules)
     assert impact.agg({"citations": "sum"}).first()[0] > 0
+
+
+def test_ownership_rules_read_ready_keys(spark, tiny_folder):
+    land = Landing(spark, tiny_folder)
+    hosts = jobs._hosts(land).withColumn("domain", F.col("hostname"))
+    plan = co.with_owned_host(hosts, land.markets)._jdf.queryExecution().optimizedPlan().toString()
+    check = next(line for line in plan.splitlines() if "exists(" in line)
+    assert "regexp_replace" not in check.split("exists(", 1)[1].split(" AS _owned_host", 1)[0]
