@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from answerscope import jobs
 from answerscope.operators import citations as co
-from answerscope.plans import scores
+from answerscope.plans import citations, scores
 from answerscope.session import staged
 from answerscope.sources.tables import Landing
 from tests.compare import diff, spark_rows
@@ -61,3 +61,8 @@ def test_ownership_rules_read_ready_keys(spark, tiny_folder):
     plan = co.with_owned_host(hosts, land.markets)._jdf.queryExecution().optimizedPlan().toString()
     check = next(line for line in plan.splitlines() if "exists(" in line)
     assert "regexp_replace" not in check.split("exists(", 1)[1].split(" AS _owned_host", 1)[0]
+
+
+def test_citation_build_checks_ownership_once(spark, tiny_folder):
+    rows = citations.citation_rows(Landing(spark, tiny_folder), jobs.SNAPSHOT)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("exists(_owned_hosts") == 1
