@@ -66,3 +66,19 @@ def test_ownership_rules_read_ready_keys(spark, tiny_folder):
 def test_citation_build_checks_ownership_once(spark, tiny_folder):
     rows = citations.citation_rows(Landing(spark, tiny_folder), jobs.SNAPSHOT)
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("exists(_owned_hosts") == 1
+
+
+def test_file_rules_meet_counts_of_citations(spark, tiny_folder, monkeypatch):
+    land = Landing(spark, tiny_folder)
+    cited = spark.range(500).select(F.lit("m").alias("market"), F.lit("a.com").alias("domain"), F.lit("a.com").alias("hostname"),
+                                    F.lit("Social").alias("category"))
+    rules = spark.createDataFrame([("m", 1, "A.com.", "ugc")], land.domain_overrides.schema)
+    met, override = [], co.override_categories
+
+    def counted(rows, *args, **options):
+        met.append(rows.count())
+        return override(rows, *args, **options)
+
+    monkeypatch.setattr(co, "override_categories", counted)
+    impact = co.category_file_impact(cited, rules, land.markets, land.suffix_rules).collect()
+    assert met == [1] and [tuple(r) for r in impact] == [("m", "a.com", "Ugc", 500, 500)]
