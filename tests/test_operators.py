@@ -176,6 +176,15 @@ def test_collapse_case_variants(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 
+def test_only_repeated_grains_are_merged(spark, monkeypatch):
+    grains = [("France", "ACME"), (" france", "Acme"), ("France", "Other"), (None, "Acme"), ("Spain", "Acme")]
+    rows = _score_rows(spark, [("m1", D1, c, "Europe", "T", "P", a, True, 0.2, None, None, None) for c, a in grains])
+    whole, merged = sc.collapse_case_variants(rows, None), []
+    monkeypatch.setattr(sc, "collapse_case_variants", lambda some, _: merged.append(some.count()) or whole.where("asset = 'Acme' and country ilike '%france'"))
+    assert sorted(map(repr, sc.collapse_repeated(rows).collect())) == sorted(map(repr, whole.collect()))
+    assert merged == [2]
+
+
 def _flat_rows(spark, rows):
     schema = ("seq bigint, market string, date date, country string, topic string, platform string, asset string, "
               "is_owned boolean, visibility double, share_of_voice double, average_position double")
